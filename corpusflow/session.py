@@ -55,3 +55,33 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     if kept.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(kept)
     return kept
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for pandas UDFs).
+
+    The package is zipped once per session into the shared folder and added
+    with ``addPyFile``; a worker that already imports it is left alone.
+    """
+    import zipfile
+
+    import corpusflow
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(corpusflow.__file__))
+    out = new_output_dir(spark, "pyfiles").removeprefix("file:")
+    target = os.path.join(out, "corpusflow.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
