@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from corpusflow.config import CLASS_NAMES, CLASS_SUFFIXES
 from corpusflow.functions.text import decode_label, is_blank
-from corpusflow.operators.naive_bayes import NaiveBayesModel, score_naive_bayes, with_prediction
+from corpusflow.operators.naive_bayes import (NAIVE_BAYES_REQUEST_PROBS_CTE_SQL, NaiveBayesModel,
+                                              score_naive_bayes, with_prediction)
 
 
 def accepted_requests(requests: DataFrame) -> DataFrame:
@@ -40,7 +41,6 @@ def rank_class_scores(model: NaiveBayesModel, requests: DataFrame, stop_words: S
 
 
 # --- DuckDB statements of the same results (model trained on all raw_records) ---
-from corpusflow.operators.naive_bayes import NAIVE_BAYES_REQUEST_PROBS_CTE_SQL  # noqa: E402
 
 _ACCEPTED_SQL = ("input_text IS NOT NULL AND length(regexp_replace(input_text, "
                  "'^[\\s\\x1c-\\x1f\\x85\\xa0\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}"

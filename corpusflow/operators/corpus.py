@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.config import MAX_LEN, NUM_WORDS
 from corpusflow.functions.text import word_tokens
-from corpusflow.operators.text import capped_vocabulary
+from corpusflow.operators.text import TOKENS_CTE_SQL, VOCABULARY_CTE_SQL, capped_vocabulary
 
 
 def label_distribution(raw: DataFrame) -> DataFrame:
@@ -193,7 +193,6 @@ def approx_distinct_words_per_class(raw: DataFrame, stop_words: Sequence[str],
 
 
 # --- DuckDB statements of the same results ---
-from corpusflow.operators.text import TOKENS_CTE_SQL, VOCABULARY_CTE_SQL  # noqa: E402
 
 LABEL_DISTRIBUTION_SQL = r"""
 SELECT label_name, count(*) AS records, count(*) / sum(count(*)) OVER () AS share

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.config import CLASS_NAMES, NUM_CLASSES, NUM_WORDS, PROB_FLOOR
 from corpusflow.functions.text import word_tokens
-from corpusflow.operators.text import capped_vocabulary
+from corpusflow.operators.text import VOCABULARY_CTE_SQL, capped_vocabulary
 
 
 @dataclass
@@ -118,7 +118,6 @@ CLASS_LABELS = CLASS_NAMES
 
 
 # --- DuckDB statement of the closed form, trained on all raw_records ---
-from corpusflow.operators.text import VOCABULARY_CTE_SQL  # noqa: E402
 
 NAIVE_BAYES_REQUEST_PROBS_CTE_SQL = VOCABULARY_CTE_SQL + r""",
 vw AS (SELECT token AS word FROM vocab WHERE token_id < 20000),

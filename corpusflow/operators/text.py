@@ -175,10 +175,10 @@ ENCODE_AND_PAD_SQL = "WITH " + VOCABULARY_CTE_SQL + r""",
 enc AS (
   SELECT o.id, list(CASE WHEN v.token_id < 20000 THEN v.token_id ELSE 1 END ORDER BY o.pos) AS ids
   FROM occ o JOIN vocab v ON v.token = o.word GROUP BY o.id),
-full_ids AS (SELECT t.id, coalesce(e.ids, []) AS ids FROM tok t LEFT JOIN enc e ON e.id = t.id)
-SELECT id, array_to_string(ids, ',') AS token_ids,
-       array_to_string(CASE WHEN len(ids) >= 500 THEN ids[len(ids) - 499:]
-            ELSE list_concat(list_transform(range(500 - len(ids)), lambda i: 0), ids) END, ',') AS padded
+full_ids AS (SELECT t.id, CAST(coalesce(e.ids, []) AS INTEGER[]) AS ids FROM tok t LEFT JOIN enc e ON e.id = t.id)
+SELECT id, ids AS token_ids,
+       CAST(CASE WHEN len(ids) >= 500 THEN ids[len(ids) - 499:]
+            ELSE list_concat(list_transform(range(500 - len(ids)), lambda i: 0), ids) END AS INTEGER[]) AS padded
 FROM full_ids
 """
 
