@@ -234,3 +234,28 @@ dated AS (
 SELECT source_file, drop_day, arrival_day, CAST(date_diff('day', drop_day, arrival_day) AS INTEGER) AS days_late, rows
 FROM dated WHERE arrival_day > drop_day
 """
+
+
+def load_labelled_csv(spark, path: str) -> DataFrame:
+    """Read and validate a labelled CSV corpus (``medical_abstract``, ``condition_label``).
+
+    Missing file: ``FileNotFoundError``.  Missing required column (case
+    matters): ``ValidationError`` naming missing and available columns.  Rows
+    with null text or label (CSV null markers included) are dropped and
+    counted; any other label that is not 0, 1 or 2 after truncation fails the
+    whole load with "Unexpected label values".  Text is edge-stripped.
+    """
+    from corpusflow.sources.csv_files import csv_scan
+
+    df = csv_scan(spark, path)
+    require_columns(df.columns)
+    text = null_if_marker(TEXT_COLUMN)
+    label = null_if_marker(LABEL_COLUMN)
+    kept = df.filter(text.isNotNull() & label.isNotNull()).withColumn("__l", parse_label(LABEL_COLUMN))
+    bad = kept.filter(F.col("__l").isNull() | ~F.col("__l").isin(*CLASS_NAMES))
+    found = [r[0] for r in bad.select(LABEL_COLUMN).distinct().limit(20).collect()]
+    if found:
+        raise ValidationError(f"Unexpected label values: {found}")
+    dropped = df.count() - kept.count()
+    log.info("dropped %s rows with null text or label", dropped)
+    return kept.select(strip_text(TEXT_COLUMN).alias(TEXT_COLUMN), F.col("__l").alias(LABEL_COLUMN))

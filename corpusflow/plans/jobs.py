@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow.operators import classify, corpus, ingest, naive_bayes, predictions, requests, runs
-from corpusflow.operators import sampling, text, training_history
+from corpusflow.operators import near_duplicates, sampling, text, training_history
 from corpusflow.operators.logistic import fit_logistic_regression, logistic_request_scores
 from corpusflow.plans import daily_run, store, training
 from corpusflow.session import ensure_utc, new_output_dir
@@ -168,6 +168,10 @@ def approx_distinct_words_per_class_job(spark, tables_dir):
                                                   _sw(spark, tables_dir))
 
 
+def near_duplicate_texts_job(spark, tables_dir):
+    return near_duplicates.near_duplicate_texts(_t(spark, tables_dir, "raw_records"), _sw(spark, tables_dir))
+
+
 def shuffle_corpus_job(spark, tables_dir):
     raw = _t(spark, tables_dir, "raw_records")
     return sampling.shuffle_corpus(raw).select("position", *[f.name for f in SCHEMAS["raw_records"].fields])
