@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from corpusflow.operators import classify, corpus, ingest, naive_bayes, predictions, requests, runs
 from corpusflow.operators import near_duplicates, sampling, text, training_history
+from corpusflow.operators import bilstm
+from corpusflow.operators.bilstm_net import NetConfig
 from corpusflow.operators.logistic import fit_logistic_regression, logistic_request_scores
 from corpusflow.plans import daily_run, store, training
 from corpusflow.session import ensure_utc, new_output_dir
@@ -449,6 +451,41 @@ def daily_classification_run_job(spark, tables_dir):
         new_output_dir(spark, "daily"), JOB_RUN_ID, JOB_NAME, "local", lambda: JOB_CLOCK)
 
 
+# Layer sizes of the registered recurrent-network jobs: a compact network so a
+# CPU cluster trains it in minutes; NetConfig() gives the full-size layers.
+COMPACT_NET = NetConfig(vocab_size=20_000, embed_dim=32, lstm1=32, lstm2=16, dense=32)
+BILSTM_EPOCHS = 5
+
+
+def _sequence_splits(spark, tables_dir):
+    raw, sw = _t(spark, tables_dir, "raw_records"), _sw(spark, tables_dir)
+    split = training.split_corpus(raw)
+    vocab = text.fit_vocabulary(split.filter(F.col("split") == "train"), sw).persist(StorageLevel.MEMORY_AND_DISK)
+    seqs = text.encode_and_pad(split, sw, vocab).join(split.select("id", "label_raw", "split"), "id")
+    return seqs.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def train_bilstm_classifier_job(spark, tables_dir):
+    """Train the recurrent classifier on the training split with validation-driven
+    early stopping and learning-rate halving; returns the per-epoch history."""
+    seqs = _sequence_splits(spark, tables_dir)
+    out = new_output_dir(spark, "bilstm")
+    _, history = bilstm.train_bilstm(seqs.filter(F.col("split") == "train"),
+                                     seqs.filter(F.col("split") == "validation"), COMPACT_NET, out,
+                                     epochs=BILSTM_EPOCHS)
+    return history
+
+
+def bilstm_batch_scoring_job(spark, tables_dir):
+    """Train and save the network, reload it, and score every record's padded sequence."""
+    seqs = _sequence_splits(spark, tables_dir)
+    out = new_output_dir(spark, "bilstm")
+    bilstm.train_bilstm(seqs.filter(F.col("split") == "train"), seqs.filter(F.col("split") == "validation"),
+                        COMPACT_NET, out, epochs=2)
+    weights, cfg = bilstm.load_weights(spark, f"{out}/best")
+    return bilstm.bilstm_scores(bilstm.score_bilstm(seqs, weights, cfg))
+
+
 def ensure_session(spark: SparkSession) -> SparkSession:
     ensure_utc(spark)
     return spark
