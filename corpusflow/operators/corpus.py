@@ -110,12 +110,18 @@ def _top_k(df: DataFrame, group: str, order, k: int, rank_col: str = "rank") ->
 
 
 def class_word_stats(raw: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    """Per (class, word): total occurrences and records containing it."""
-    occ = raw.select("id", "label_raw",
-                     F.explode(word_tokens("original_text", stop_words)).alias("word"))
-    per_doc = occ.groupBy("label_raw", "word", "id").agg(F.count(F.lit(1)).alias("tf"))
-    return per_doc.groupBy("label_raw", "word").agg(
-        F.sum("tf").alias("term_count"), F.count(F.lit(1)).alias("doc_count"))
+    """Per (class, word): total occurrences and records containing it.
+
+    Two counts that both combine map-side: occurrences over all words, and
+    presence over each record's distinct words.  Neither shuffles one row
+    per (word, record) pair.
+    """
+    toks = raw.select("label_raw", word_tokens("original_text", stop_words).alias("t"))
+    occ = (toks.select("label_raw", F.explode("t").alias("word"))
+           .groupBy("label_raw", "word").agg(F.count(F.lit(1)).alias("term_count")))
+    docs = (toks.select("label_raw", F.explode(F.array_distinct("t")).alias("word"))
+            .groupBy("label_raw", "word").agg(F.count(F.lit(1)).alias("doc_count")))
+    return occ.join(docs, ["label_raw", "word"])
 
 
 def top_terms_per_class(raw: DataFrame, stop_words: Sequence[str], k: int = 25) -> DataFrame:

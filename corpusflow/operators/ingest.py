@@ -259,3 +259,13 @@ def load_labelled_csv(spark, path: str) -> DataFrame:
     dropped = df.count() - kept.count()
     log.info("dropped %s rows with null text or label", dropped)
     return kept.select(strip_text(TEXT_COLUMN).alias(TEXT_COLUMN), F.col("__l").alias(LABEL_COLUMN))
+
+
+def drop_null_records(df: DataFrame, text: str = TEXT_COLUMN, label: str = LABEL_COLUMN
+                      ) -> tuple[DataFrame, DataFrame]:
+    """Rows with text and label present (CSV null markers count as missing),
+    and a one-row frame counting the rows dropped.  Blank-only text is kept."""
+    present = null_if_marker(text).isNotNull() & null_if_marker(label).isNotNull()
+    kept = df.filter(present)
+    dropped = df.agg(F.count_if(~present).alias("rows_dropped"))
+    return kept, dropped

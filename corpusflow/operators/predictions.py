@@ -41,6 +41,18 @@ def _with_record(pred: DataFrame, raw: DataFrame, cols: Sequence[str] = ("label_
     return pred.join(rec, "processed_record_id")
 
 
+def referential_check(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str
+                      ) -> tuple[DataFrame, DataFrame]:
+    """Foreign-key check: (orphans, survivors) of ``child`` against ``parent``.
+
+    Orphans are child rows whose key matches no parent row (what a foreign
+    key rejects or a cascade deletes); survivors are the rest.
+    """
+    keys = parent.select(F.col(parent_key).alias(child_key))
+    return (child.join(keys, child_key, "left_anti").select(*child.columns),
+            child.join(keys, child_key, "left_semi").select(*child.columns))
+
+
 def orphan_predictions(pred: DataFrame, raw: DataFrame) -> DataFrame:
     keys = raw.select(F.col("id").alias("processed_record_id"))
     return (pred.join(keys, "processed_record_id", "left_anti")

@@ -11,6 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Session settings the jobs are designed for on a large cluster: adaptive
+# execution with partition coalescing and skew-join splitting, and reuse of
+# shuffle output between the branches of one plan.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.exchange.reuse": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_recommended_conf(spark: SparkSession) -> None:
+    """Set the runtime-changeable settings of ``RECOMMENDED_CONF`` on a session."""
+    for k, v in RECOMMENDED_CONF.items():
+        spark.conf.set(k, v)
+
+
 def ensure_utc(spark: SparkSession) -> None:
     """All dates and hours in the reports are UTC; pin the session zone."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":

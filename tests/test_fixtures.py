@@ -97,3 +97,20 @@ def test_confusion_cells_sum_to_joined_rows(spark, tables_dir):
     joined = P.latest_run_predictions(pred).join(
         raw.select(F.col("id").alias("processed_record_id")), "processed_record_id").count()
     assert total == joined
+
+
+def test_drop_null_records_counts_and_keeps_blank(spark):
+    from corpusflow.operators.ingest import drop_null_records
+    df = spark.createDataFrame([("a", "1"), (None, "1"), ("NA", "2"), ("  ", "0"), ("b", None)],
+                               "medical_abstract string, condition_label string")
+    kept, dropped = drop_null_records(df)
+    assert sorted(r.medical_abstract for r in kept.collect()) == ["  ", "a"]
+    assert dropped.first().rows_dropped == 3
+
+
+def test_referential_check_splits_orphans(spark):
+    child = spark.createDataFrame([(1, 10), (2, 11), (3, 10)], "id long, parent long")
+    parent = spark.createDataFrame([(10,)], "pid long")
+    orphans, survivors = P.referential_check(child, parent, "parent", "pid")
+    assert [r.id for r in orphans.collect()] == [2]
+    assert sorted(r.id for r in survivors.collect()) == [1, 3]
