@@ -22,7 +22,7 @@ from corpusflow.operators import bilstm
 from corpusflow.operators.bilstm_net import NetConfig
 from corpusflow.operators.logistic import fit_logistic_regression, logistic_request_scores
 from corpusflow.plans import daily_run, store, training
-from corpusflow.session import ensure_utc, new_output_dir
+from corpusflow.session import ensure_utc, new_output_dir, spread
 from corpusflow.sources.csv_files import read_csv, write_csv
 from corpusflow.sources.model_store import load_model
 from corpusflow.sources.tables import PREDICTION_COLUMNS, SCHEMAS, load_stop_words, read_table
@@ -40,8 +40,13 @@ JOB_RUN_ID = "scheduled__2025-01-15T06:00:00+00:00"
 JOB_NAME = "clinical_text_daily"
 
 
+# Tables whose rows carry text that is cleaned, tokenised or scored per row.
+TEXT_TABLES = ("raw_records", "classify_requests")
+
+
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_table(spark, tables_dir, name)
+    df = read_table(spark, tables_dir, name)
+    return spread(df) if name in TEXT_TABLES else df
 
 
 def _sw(spark: SparkSession, tables_dir: str) -> list[str]:

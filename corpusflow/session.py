@@ -62,6 +62,20 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work.
+
+    A small table can arrive as a single Parquet row group, hence one task;
+    when the input has fewer partitions than the session's parallelism it is
+    repartitioned round-robin.  Large inputs already have more splits than
+    cores and pass through unchanged (no extra shuffle).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only when it has at most ``max_rows`` rows.
 
