@@ -85,9 +85,9 @@ def file_label_violations(abstract_rows: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
-def ingest_file_report(abstract_rows: DataFrame) -> DataFrame:
+def ingest_file_report(abstract_rows: DataFrame, judged: DataFrame | None = None) -> DataFrame:
     """Per landed file: accepted or why not, and its row counts."""
-    rows = judged_rows(abstract_rows)
+    rows = judged if judged is not None else judged_rows(abstract_rows)
     kept = ~F.col("null_row")
     agg = rows.groupBy("source_file").agg(
         F.bool_and("header_ok").alias("header_ok"),
@@ -111,10 +111,11 @@ def ingest_file_report(abstract_rows: DataFrame) -> DataFrame:
     )
 
 
-def accepted_records(abstract_rows: DataFrame, report: DataFrame | None = None) -> DataFrame:
+def accepted_records(abstract_rows: DataFrame, report: DataFrame | None = None,
+                     judged: DataFrame | None = None) -> DataFrame:
     """Kept rows of accepted files, text stripped and labels named (no ids yet)."""
-    rows = judged_rows(abstract_rows)
-    report = report if report is not None else ingest_file_report(abstract_rows)
+    rows = judged if judged is not None else judged_rows(abstract_rows)
+    report = report if report is not None else ingest_file_report(abstract_rows, rows)
     accepted = broadcast_if_small(
         report.filter(F.col("status") == "accepted").select("source_file"),
         MAX_BROADCAST_FILES)
@@ -132,10 +133,10 @@ def accepted_records(abstract_rows: DataFrame, report: DataFrame | None = None)
 
 
 def ingest_abstract_files(abstract_rows: DataFrame, load_time: dt.datetime | Column,
-                          report: DataFrame | None = None) -> DataFrame:
+                          report: DataFrame | None = None, judged: DataFrame | None = None) -> DataFrame:
     """The raw table: ids 1..n by (source_file, line_no), load time ``load_time``."""
     at = load_time if isinstance(load_time, Column) else F.lit(load_time).cast("timestamp")
-    recs = accepted_records(abstract_rows, report)
+    recs = accepted_records(abstract_rows, report, judged)
     numbered = assign_dense_ids(
         recs, ["source_file", "line_no", "__t", "__l", "__e", "__r"], id_col="id")
     return numbered.select("id", "source_file", "original_text", "label_raw",

@@ -62,10 +62,11 @@ def daily_classification_run(abstract_rows: DataFrame, stop_words: Sequence[str]
     accuracy = None
     status = "failed"
     try:
-        report = ingest.ingest_file_report(abstract_rows).persist(StorageLevel.MEMORY_AND_DISK)
+        judged = ingest.judged_rows(abstract_rows).persist(StorageLevel.MEMORY_AND_DISK)
+        report = ingest.ingest_file_report(abstract_rows, judged).persist(StorageLevel.MEMORY_AND_DISK)
         report.filter(F.col("status") != "accepted").withColumn("run_id", F.lit(run_id)) \
             .write.mode("overwrite").parquet(f"{store}/quarantine/{snapshot_name(run_id)}")
-        raw = ingest.ingest_abstract_files(abstract_rows, started, report).withColumn(
+        raw = ingest.ingest_abstract_files(abstract_rows, started, report, judged).withColumn(
             "run_id", F.lit(run_id))
         replace_run(raw, f"{store}/raw_records", run_id, "run_id")
         raw = read_run(spark, f"{store}/raw_records", run_id,

@@ -75,11 +75,12 @@ def ingest_abstract_files_job(spark, tables_dir):
     """Load accepted files into a fresh raw table; quarantine rejected files."""
     rows = _t(spark, tables_dir, "abstract_rows")
     out = new_output_dir(spark, "ingest")
-    report = ingest.ingest_file_report(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    judged = ingest.judged_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    report = ingest.ingest_file_report(rows, judged).persist(StorageLevel.MEMORY_AND_DISK)
     report.filter(F.col("status") != "accepted").write.mode("overwrite").parquet(f"{out}/quarantine")
     dropped = report.agg(F.sum("rows_dropped")).first()[0]
     log.info("rows dropped for null text or label: %s", dropped)
-    raw = ingest.ingest_abstract_files(rows, JOB_CLOCK, report)
+    raw = ingest.ingest_abstract_files(rows, JOB_CLOCK, report, judged)
     raw.write.mode("overwrite").parquet(f"{out}/raw_records")
     return spark.read.schema(SCHEMAS["raw_records"]).parquet(f"{out}/raw_records")
 

@@ -32,10 +32,11 @@ RECORD_SCHEMA = T.StructType([
 
 def ingest_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     spark = batch.sparkSession
-    report = ingest.ingest_file_report(batch).persist()
+    judged = ingest.judged_rows(batch).persist()
+    report = ingest.ingest_file_report(batch, judged).persist()
     write_batch(report.filter(F.col("status") != "accepted").withColumn("batch", F.lit(batch_id)),
                 f"{out}/quarantine", batch_id)
-    recs = ingest.accepted_records(batch, report)
+    recs = ingest.accepted_records(batch, report, judged)
     # Earlier batches are only probed for the files seen in this batch.
     files = report.select("source_file")
     earlier = read_batches(spark, f"{out}/raw_records", RECORD_SCHEMA, before=batch_id)
@@ -48,6 +49,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     write_batch(rows, f"{out}/raw_records", batch_id)
     log.info("batch %s: files judged %s", batch_id, report.count())
     report.unpersist()
+    judged.unpersist()
 
 
 def run_ingest_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True):
