@@ -62,7 +62,11 @@ def rank_within_groups(df: DataFrame, group: str, order: Sequence[Column | str],
                        rank_col: str = "rank") -> DataFrame:
     """1-based rank inside each ``group`` value by ``order``, without putting a
     whole group into one task: number globally by (group, order), then
-    subtract each group's first number (a one-row-per-group table)."""
+    subtract each group's first number.
+
+    Meant for grouping keys with few values (classes, calendar days): the
+    one-row-per-group table of first numbers is broadcast.
+    """
     numbered = assign_dense_ids(df, [F.col(group), *order], id_col="__gid")
     starts = numbered.groupBy(group).agg(F.min("__gid").alias("__start"))
     return (numbered.join(F.broadcast(starts), group)

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusflow.config import CLASS_NAMES, NUM_CLASSES, NUM_WORDS, PROB_FLOOR
+from corpusflow.config import NUM_CLASSES, NUM_WORDS, PROB_FLOOR
 from corpusflow.functions.text import word_tokens
 from corpusflow.operators.text import VOCABULARY_CTE_SQL, capped_vocabulary
 
@@ -114,8 +114,6 @@ def evaluate_probabilities(scored: DataFrame, label: str = "label_raw") -> DataF
         F.avg(-F.log(F.greatest(p_true, F.lit(PROB_FLOOR)))).alias("cross_entropy"))
 
 
-CLASS_LABELS = CLASS_NAMES
-
 
 # --- DuckDB statement of the closed form, trained on all raw_records ---
 

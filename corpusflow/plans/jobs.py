@@ -17,12 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow.operators import classify, corpus, ingest, naive_bayes, predictions, requests, runs
-from corpusflow.operators import near_duplicates, sampling, text, training_history
-from corpusflow.operators import bilstm
+from corpusflow.operators import bilstm, near_duplicates, sampling, text, training_history
 from corpusflow.operators.bilstm_net import NetConfig
 from corpusflow.operators.logistic import fit_logistic_regression, logistic_request_scores
 from corpusflow.plans import daily_run, store, training
-from corpusflow.session import ensure_utc, new_output_dir, spread
+from corpusflow.session import new_output_dir, spread
 from corpusflow.sources.csv_files import read_csv, write_csv
 from corpusflow.sources.model_store import load_model
 from corpusflow.sources.tables import PREDICTION_COLUMNS, SCHEMAS, load_stop_words, read_table
@@ -492,11 +491,6 @@ def bilstm_batch_scoring_job(spark, tables_dir):
     return bilstm.bilstm_scores(bilstm.score_bilstm(seqs, weights, cfg))
 
 
-def ensure_session(spark: SparkSession) -> SparkSession:
-    ensure_utc(spark)
-    return spark
-
-
 # --- DuckDB statements for the jobs with fixed parameters ---
 
 _CLOCK_SQL = "TIMESTAMPTZ '2025-01-15 00:00:00+00'"
@@ -520,7 +514,7 @@ EXPORT_CORPUS_SQL = "SELECT original_text AS medical_abstract, label_raw AS cond
 
 _WS_CLASS_SQL = r"[\s\x1c-\x1f\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
-_KEPT_ROWS_SQL = "WITH " + ingest._JUDGED_ROWS_SQL + r""",
+KEPT_LANDED_ROWS_SQL = "WITH " + ingest._JUDGED_ROWS_SQL + r""",
 acc AS (SELECT source_file FROM flagged GROUP BY source_file HAVING bool_and(header_ok) AND count(*) FILTER (WHERE bad_label) = 0),
 kept AS (
   SELECT f.*, regexp_replace(medical_abstract, '^""" + _WS_CLASS_SQL + "+|" + _WS_CLASS_SQL + r"""+$', '', 'g') AS original_text,
@@ -529,16 +523,12 @@ kept AS (
   FROM flagged f JOIN acc USING (source_file) WHERE NOT f.null_row)
 """
 
-INGEST_ABSTRACT_FILES_SQL = _KEPT_ROWS_SQL + r"""
+INGEST_ABSTRACT_FILES_SQL = KEPT_LANDED_ROWS_SQL + r"""
 SELECT row_number() OVER (ORDER BY source_file, line_no, medical_abstract, condition_label, extra_field, received_at) AS id,
        source_file, original_text, label_raw, label_name, """ + _CLOCK_SQL + r""" AS ingested_at
 FROM kept
 """
 
-STREAM_INGEST_ABSTRACT_FILES_SQL = _KEPT_ROWS_SQL + r"""
-SELECT source_file, line_no, original_text, label_raw, label_name FROM kept
-"""
-
 ACCURACY_BY_LENGTH_BUCKET_SQL = "WITH " + text.TOKENS_CTE_SQL + r""",
 latest AS (SELECT arg_max(pipeline_run_id, (predicted_at, pipeline_run_id)) AS run FROM predictions),
 j AS (SELECT p.predicted_label, t.label_raw, len(t.tokens) AS n

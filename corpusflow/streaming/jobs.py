@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from corpusflow.plans import training
+from corpusflow.plans.jobs import KEPT_LANDED_ROWS_SQL
 from corpusflow.session import ensure_utc, new_output_dir
 from corpusflow.sources.model_store import load_model
 from corpusflow.sources.tables import SCHEMAS, load_stop_words, read_table
@@ -62,7 +63,10 @@ def stream_request_volume_windows_job(spark, tables_dir):
 
 
 # --- DuckDB statements of the final results ---
-from corpusflow.plans.jobs import STREAM_INGEST_ABSTRACT_FILES_SQL
+
+STREAM_INGEST_ABSTRACT_FILES_SQL = KEPT_LANDED_ROWS_SQL + r"""
+SELECT source_file, line_no, original_text, label_raw, label_name FROM kept
+"""
 
 STREAM_REQUEST_VOLUME_WINDOWS_SQL = r"""
 SELECT date_trunc('hour', timezone('UTC', submitted_at)) AT TIME ZONE 'UTC' AS window_start,

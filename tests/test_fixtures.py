@@ -4,6 +4,8 @@ import datetime as dt
 import math
 from decimal import Decimal
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from corpusflow.operators import predictions as P
@@ -114,3 +116,12 @@ def test_referential_check_splits_orphans(spark):
     orphans, survivors = P.referential_check(child, parent, "parent", "pid")
     assert [r.id for r in orphans.collect()] == [2]
     assert sorted(r.id for r in survivors.collect()) == [1, 3]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.integers(-1000, 1000), min_size=1, max_size=60, unique=True), st.integers(1, 6))
+def test_dense_ids_follow_order_for_any_partitioning(spark, keys, parts):
+    from corpusflow.operators.ids import assign_dense_ids
+    df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(parts)
+    got = {r.k: r.id for r in assign_dense_ids(df, ["k"], num_partitions=parts).collect()}
+    assert got == {k: i + 1 for i, k in enumerate(sorted(keys))}
