@@ -190,3 +190,12 @@ def test_near_duplicates_against_brute_force(spark, sf):
     assert all(k in truth and abs(truth[k] - v) < 1e-9 for k, v in got.items())
     high = [k for k, v in truth.items() if v >= 0.9]
     assert sum(k in got for k in high) >= 0.95 * len(high)
+
+
+def test_training_command_line(spark, sf):
+    from corpusflow.plans import train_cli
+    out = tempfile.mkdtemp(prefix="cli-")
+    args = train_cli.parse_args(["--tables", sf, "--out", out, "--model", "naive_bayes"])
+    got = {r.split: r.rows for r in train_cli.run(spark, args).collect()}
+    assert set(got) == {"train", "validation", "test"} and sum(got.values()) == read_table(spark, sf, "raw_records").count()
+    assert spark.read.parquet(f"{out}/history").count() == 3
