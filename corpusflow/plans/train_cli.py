@@ -1,6 +1,6 @@
 """Command-line training entry point.
 
-    spark-submit -m corpusflow.plans.train_cli --tables <folder> --out <folder>
+    python -m corpusflow.plans.train_cli --tables <folder> --out <folder>
         [--model bilstm|naive_bayes] [--epochs 10] [--batch-size 32] [--full-size]
 
 Validates the labelled corpus, splits it by class (seed 42), fits the
