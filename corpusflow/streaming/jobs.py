@@ -59,7 +59,7 @@ def stream_request_volume_windows_job(spark, tables_dir):
     q = request_streams.run_volume_stream(table_stream(spark, tables_dir, "classify_requests"), out,
                                           f"{out}/_checkpoint")
     q.awaitTermination()
-    return request_streams.window_counts(spark, out)
+    return request_streams.window_counts(spark, out, read_table(spark, tables_dir, "classify_requests"))
 
 
 # --- DuckDB statements of the final results ---

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from corpusflow.functions.text import is_blank
 from corpusflow.operators.classify import classify_requests
 from corpusflow.operators.naive_bayes import NaiveBayesModel
-from corpusflow.streaming.sinks import batch_path, committed_batches, read_batches, write_batch
+from corpusflow.streaming.sinks import read_batches, write_batch
 
 log = logging.getLogger(__name__)
 
@@ -66,31 +66,40 @@ def hourly_volume(stream: DataFrame, lateness: str = "3 days") -> DataFrame:
                     "requests", "blank_requests"))
 
 
-def upsert_windows(batch: DataFrame, batch_id: int, out: str) -> None:
-    """Update-mode output: each batch carries the current counts of the windows
-    it touched; the newest version of every window wins."""
-    spark = batch.sparkSession
-    ids = [b for b in committed_batches(spark, f"{out}/windows") if b < batch_id]
-    prev = (spark.read.parquet(batch_path(f"{out}/windows", ids[-1])) if ids else
-            spark.createDataFrame([], T.StructType(WINDOW_SCHEMA.fields + [T.StructField("version", T.LongType())])))
-    merged = (prev.unionByName(batch.withColumn("version", F.lit(batch_id).cast("long")))
-              .groupBy("window_start").agg(F.max(F.struct("version", "window_end", "requests",
-                                                          "blank_requests")).alias("v"))
-              .select("window_start", "v.window_end", "v.requests", "v.blank_requests", "v.version"))
-    write_batch(merged, f"{out}/windows", batch_id)
-
-
-def run_volume_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    writer = (hourly_volume(stream).writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: upsert_windows(df, bid, out))
+def run_volume_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True,
+                      lateness: str = "3 days"):
+    """Append mode: a window is written once, when the watermark (newest
+    submission minus ``lateness``) has passed its end.  Each micro-batch
+    writes its final windows to its own folder (idempotent on replay)."""
+    writer = (hourly_volume(stream, lateness).writeStream.outputMode("append")
+              .foreachBatch(lambda df, bid: write_batch(df, f"{out}/windows", bid))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def window_counts(spark, out: str) -> DataFrame:
-    ids = committed_batches(spark, f"{out}/windows")
-    if not ids:
-        return spark.createDataFrame([], WINDOW_SCHEMA)
-    return spark.read.parquet(batch_path(f"{out}/windows", ids[-1])).select(
-        "window_start", "window_end", "requests", "blank_requests")
+def final_windows(spark, out: str) -> DataFrame:
+    """Windows the stream has closed and written."""
+    return read_batches(spark, f"{out}/windows", WINDOW_SCHEMA)
+
+
+def window_counts(spark, out: str, source: DataFrame) -> DataFrame:
+    """All windows once the input has ended: the closed ones as written, plus
+    the ones still open in the stream's state.  Windows close in time order,
+    so the open ones are those starting at or after the end of the last
+    closed window, counted from the rows that fall into them."""
+    closed = final_windows(spark, out)
+    last_end = closed.agg(F.max("window_end").alias("last_end"))
+    recent = (source.crossJoin(F.broadcast(last_end))
+              .filter(F.col("last_end").isNull() | (F.col("submitted_at") >= F.col("last_end")))
+              .drop("last_end"))
+    return closed.unionByName(hourly_volume_batch(recent))
+
+
+def hourly_volume_batch(requests: DataFrame) -> DataFrame:
+    """The same hourly counts over a static frame."""
+    return (requests.groupBy(F.window("submitted_at", "1 hour").alias("w"))
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count_if(is_blank("input_text")).alias("blank_requests"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "requests", "blank_requests"))

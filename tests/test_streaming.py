@@ -48,8 +48,11 @@ def test_volume_windows_independent_of_batches(spark, sf):
         out = tempfile.mkdtemp(prefix="vol-")
         request_streams.run_volume_stream(stream_of(spark, folder, "classify_requests"), out,
                                           f"{out}/cp").awaitTermination()
-        results.append(rows(request_streams.window_counts(spark, out)))
+        final = rows(request_streams.final_windows(spark, out))
+        assert len({r[0] for r in final}) == len(final)
+        results.append(rows(request_streams.window_counts(spark, out, read_table(spark, sf, "classify_requests"))))
     assert results[0] == results[1]
+    assert results[0] == rows(request_streams.hourly_volume_batch(read_table(spark, sf, "classify_requests")))
     assert sum(r[2] for r in results[0]) == read_table(spark, sf, "classify_requests").count()
 
 
