@@ -108,3 +108,24 @@ def test_ingest_stream_writes_relanded_records_once(spark, small_dir):
 @pytest.fixture(scope="module")
 def odd_dir(small_dir):
     return os.path.join(os.path.dirname(small_dir), "odd")
+
+
+def test_classify_stream_restart_answers_each_request_once(spark, sf):
+    from corpusflow.operators.naive_bayes import fit_naive_bayes
+    from corpusflow.operators.text import fit_vocabulary
+    from corpusflow.sources.tables import load_stop_words
+    raw, sw = read_table(spark, sf, "raw_records"), load_stop_words(spark, sf)
+    model = fit_naive_bayes(raw, sw, fit_vocabulary(raw, sw))
+    src = split_table(table_path(sf, "classify_requests"), 4)
+    live = tempfile.mkdtemp(prefix="live-")
+    out = tempfile.mkdtemp(prefix="ans-")
+    files = sorted(os.listdir(src))
+    for batch in (files[:2], files[2:], []):
+        for f in batch:
+            os.link(os.path.join(src, f), os.path.join(live, f))
+        request_streams.run_classify_stream(stream_of(spark, live, "classify_requests"), model, sw, out,
+                                            f"{out}/cp").awaitTermination()
+    got = request_streams.answers(spark, out)
+    accepted = read_table(spark, sf, "classify_requests").filter(
+        F.col("input_text").isNotNull() & (F.length(F.regexp_replace("input_text", r"(?U)^\s+|\s+$", "")) > 0))
+    assert got.count() == got.select("request_id").distinct().count() == accepted.count()
