@@ -93,27 +93,26 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (for pandas UDFs).
+    """Make this package importable in Python workers (for pandas and Arrow functions).
 
-    The package is zipped once per session into the shared folder and added
-    with ``addPyFile``; a worker that already imports it is left alone.
+    The package is zipped once per application into the driver's own temporary
+    folder; ``addPyFile`` then sends it to the executors, so no shared folder
+    and no file system besides the driver's is touched.
     """
     import zipfile
 
     import corpusflow
 
     sc = spark.sparkContext
-    key = sc.applicationId
-    if key in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(corpusflow.__file__))
-    out = new_output_dir(spark, "pyfiles").removeprefix("file:")
-    target = os.path.join(out, "corpusflow.zip")
+    target = os.path.join(tempfile.mkdtemp(prefix="corpusflow-code-"), "corpusflow.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(root):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
     sc.addPyFile(target)
-    _SHIPPED.add(key)
+    _SHIPPED.add(sc.applicationId)
