@@ -31,6 +31,7 @@ from corpusflow.session import ship_package
 
 WINDOW = 20
 ROUNDS = 10
+_NO_ID = -2**63
 
 
 def _spread(lo: np.ndarray, hi: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -175,9 +176,9 @@ def _cut_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 removed.append(len(words) - len(left))
                 kept.append(b" ".join(left))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(totals, pa.int64()), pa.array(removed, pa.int64()),
+                [batch["id"], pa.array(totals, pa.int64()), pa.array(removed, pa.int64()),
                  pa.array([k.decode("utf-8", "surrogatepass") for k in kept], pa.string())],
-                ["doc_id", "n_words", "n_removed", "kept_text"])
+                ["id", "n_words", "n_removed", "kept_text"])
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -187,10 +188,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     or further up in the same one.
     """
     ship_package(docs.sparkSession)
-    # Both joins below read this table by id, so Spark shuffles the texts once and reads them twice.
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("id"),
-                       F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = docs.select("id", "text").mapInArrow(
+    # Both joins below read the same columns by id, so Spark shuffles the texts once and reads
+    # them twice.  That needs an id that is never null.
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"), "text")
+    found = docs.mapInArrow(
         _anchor_rows, "anchor long, id long, start int, windows int, uses int")
     uses = F.sum("uses").over(Window.partitionBy("anchor"))
     shared = (found.withColumn("all_uses", uses).where(F.col("all_uses") > 1)
@@ -200,8 +201,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     order = F.rank().over(Window.partitionBy("window").orderBy("id", "start"))
     later = (windows.withColumn("turn", order).where(F.col("turn") > 1)
              .groupBy("id").agg(F.collect_list("start").alias("starts")))
-    return docs.join(later, "id", "left").select("doc_id", "text", "starts").mapInArrow(
-        _cut_rows, "doc_id long, n_words long, n_removed long, kept_text string")
+    return docs.join(later, "id", "left").select("id", "text", "starts").mapInArrow(
+        _cut_rows, "id long, n_words long, n_removed long, kept_text string").select(
+        F.nullif("id", F.lit(_NO_ID)).alias("doc_id"), "n_words", "n_removed", "kept_text")
 
 
 def cut_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
