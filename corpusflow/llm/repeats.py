@@ -133,10 +133,9 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             moves = np.cumsum(np.concatenate([[0], place[1:] != place[:-1]]))
             last = np.append(first[1:], len(best)) - 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array(best[first].view(np.int64)), batch["id"].take(pa.array(doc[first])),
-                 pa.array(start[first].astype(np.int32)), pa.array((last - first + 1).astype(np.int32)),
-                 pa.array((moves[last] - moves[first] + 1).astype(np.int32))],
-                ["anchor", "id", "start", "windows", "uses"])
+                [batch["id"].take(pa.array(doc[first])), pa.array((moves[last] - moves[first] + 1).astype(np.int32)),
+                 pa.array((last - first + 1).astype(np.int32)), pa.array(best[first].view(np.int64)),
+                 pa.array(start[first].astype(np.int32))], ["id", "uses", "windows", "anchor", "start"])
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,8 +151,8 @@ def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ids.append(np.full(len(at), row)), keys.append(hashes[at]), starts.append(at)
             if ids:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys).view(np.int64)), batch["id"].take(pa.array(np.concatenate(ids))),
-                     pa.array(np.concatenate(starts).astype(np.int32))], ["window", "id", "start"])
+                    [batch["id"].take(pa.array(np.concatenate(ids))), pa.array(np.concatenate(keys).view(np.int64)),
+                     pa.array(np.concatenate(starts).astype(np.int32))], ["id", "window", "start"])
 
 
 def _cut_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,13 +190,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     # Both joins below read the same columns by id, so Spark shuffles the texts once and reads
     # them twice.  That needs an id that is never null.
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"), "text")
+    # Columns that stay alike from row to row stand first: shuffled rows then compress better.
     found = docs.mapInArrow(
-        _anchor_rows, "anchor long, id long, start int, windows int, uses int")
+        _anchor_rows, "id long, uses int, windows int, anchor long, start int")
     uses = F.sum("uses").over(Window.partitionBy("anchor"))
     shared = (found.withColumn("all_uses", uses).where(F.col("all_uses") > 1)
               .groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("spans")))
     windows = docs.join(shared, "id").select("id", "text", "spans").mapInArrow(
-        _window_rows, "window long, id long, start int")
+        _window_rows, "id long, window long, start int")
     order = F.rank().over(Window.partitionBy("window").orderBy("id", "start"))
     later = (windows.withColumn("turn", order).where(F.col("turn") > 1)
              .groupBy("id").agg(F.collect_list("start").alias("starts")))
