@@ -9,6 +9,8 @@ that agree in all bins of one band are compared on their full shingle sets.
 Documents with equal sets form a class with one representative before anything is joined.
 Inside a bucket the members are compared with one hub at a time; only members that are
 not yet connected go on, so a large group of copies costs its size and not its square.
+What two hubs leave open is settled exactly by prefixes: similar sets share one of their
+rarest shingles, while texts that merely hold the same common passage do not.
 
 Cases: null and blank texts have no shingles and are linked with nothing; a text shorter
 than a shingle is one shingle; rows with equal ids are one document with the union of links.
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpusflow.llm.common import read, stored
@@ -32,7 +34,7 @@ from corpusflow.session import ship_package
 # 40 bands of 5 bins: a pair with similarity 0.8 is missed with probability 1e-7.
 BANDS, ROWS = 40, 5
 SIMILARITY_PERCENT = 80
-# Rounds in which a bucket's members meet one hub, before the pairs still open are compared.
+# Rounds in which a bucket's members meet one hub, before the rest is compared by prefixes.
 HUB_ROUNDS = 2
 
 
@@ -110,6 +112,29 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).select("a", "b"))
 
 
+def _prefix_pairs(rest: DataFrame, sets: DataFrame, percent: int, near) -> DataFrame:
+    """Pairs ``(a, b)`` of ``rest(id, n, part)`` that can be similar and lie in different parts.
+
+    Two sets of which one has n shingles can only be similar enough if they share one of
+    its ``n - ceil(n * percent / 100) + 1`` rarest.  In each group of documents with one
+    such shingle, only members outside the most common part look for partners.
+    """
+    each = rest.join(sets, "id").select("id", "n", "part", F.explode("shingles").alias("shingle"))
+    each = stored(each.join(each.groupBy("shingle").agg(F.count("*").alias("held")), "shingle"), "open_shingles")
+    place = F.row_number().over(Window.partitionBy("id").orderBy("held", "shingle"))
+    prefix = (each.withColumn("place", place)
+              .where((F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1) & (F.col("held") > 1))
+              .select("shingle", "id", "n", "part"))
+    groups = prefix.groupBy("shingle").agg(F.min("part").alias("least"), F.max("part").alias("most"),
+                                           F.mode("part", True).alias("main"))
+    prefix = stored(prefix.join(groups.where(F.col("least") < F.col("most")).select("shingle", "main"), "shingle"),
+                    "open_prefixes")
+    one, two = prefix.where(F.col("part") != F.col("main")).alias("one"), prefix.alias("two")
+    return one.join(two, "shingle").where(
+        (F.col("one.part") != F.col("two.part")) & near(F.col("one.n"), F.col("two.n"))).select(
+        F.least("one.id", "two.id").alias("a"), F.greatest("one.id", "two.id").alias("b"))
+
+
 def near_copies(docs: DataFrame, size: int, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document of ``docs(doc_id, text)``."""
     found = stored(sketched(docs, size), "sketches")
@@ -141,10 +166,7 @@ def near_copies(docs: DataFrame, size: int, percent: int = SIMILARITY_PERCENT) -
             pairs = open_.where((F.col("part") != F.col("hub.part")) & near(F.col("n"), F.col("hub.n"))).select(
                 F.col("hub.id").alias("a"), F.col("id").alias("b"))
         else:
-            one, two = open_.alias("one"), open_.alias("two")
-            pairs = one.join(two, "key").where(
-                (F.col("one.id") < F.col("two.id")) & (F.col("one.part") != F.col("two.part"))
-                & near(F.col("one.n"), F.col("two.n"))).select(F.col("one.id").alias("a"), F.col("two.id").alias("b"))
+            pairs = _prefix_pairs(open_.select("id", "n", "part").distinct(), sets, percent, near)
         new = stored(_confirmed(pairs.distinct(), sets, percent), "similar_pairs")
         links = new if links is None else links.union(new)
         components = connected_components(links)
