@@ -51,8 +51,8 @@ class Lattice:
     """Log probabilities of words, each marked as a word start, over all segmentations."""
 
     def __init__(self, pieces: list[str], logs: np.ndarray, byte_log: float):
-        keys = np.array([functools.reduce(lambda h, c: h * _BASE + c, _codes(p), np.uint64(0)) for p in pieces]
-                        or [0], np.uint64)
+        step = lambda h, c: (h * int(_BASE) + ord(c)) & (1 << 64) - 1
+        keys = np.array([functools.reduce(step, p, 0) for p in pieces] or [0], np.uint64)
         order = np.argsort(keys)
         self._keys, self._logs = keys[order], (logs if len(pieces) else np.array([-np.inf]))[order]
         self._longest = max(map(len, pieces), default=1)

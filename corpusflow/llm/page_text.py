@@ -13,6 +13,7 @@ host in their address share one group; repeated page ids are extracted row by ro
 
 from __future__ import annotations
 
+import itertools
 import json
 import re
 from collections.abc import Iterator
@@ -30,6 +31,8 @@ from corpusflow.session import ship_package
 
 # Pages of a host that its template is induced from, and the fewest that may show one.
 SAMPLE_PAGES, LEAST_PAGES = 24, 3
+# Siblings with one label that are aligned one by one.
+LONG_RUN = 6
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _BLOCKS = frozenset("address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form "
@@ -121,16 +124,14 @@ def _texts(node: Node) -> Iterator[str]:
 
 
 def outline(nodes: list[Node], depth: int = 40) -> Outline:
-    """Runs of siblings with one label count as one slot, so long lists align at once."""
+    """Long runs of siblings with one label count as one slot, so lists align at once."""
     words = " ".join(" ".join(t for n in nodes for t in _texts(n)).split())
     children: list[list[Node]] = []
     if len(nodes) == 1 and depth:
-        for part in nodes[0].parts:
-            if isinstance(part, Node):
-                if children and children[-1][0].label == part.label:
-                    children[-1].append(part)
-                else:
-                    children.append([part])
+        elements = [p for p in nodes[0].parts if isinstance(p, Node)]
+        for _, like in itertools.groupby(elements, lambda n: n.label):
+            run = list(like)
+            children += [run] if len(run) > LONG_RUN else [[n] for n in run]
     return Outline(nodes[0].label, xxhash.xxh32_intdigest(words.encode("utf-8", "surrogatepass")) if words else 0,
                    [outline(c, depth - 1) for c in children], nodes)
 
