@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from corpusflow.operators import ingest
 from corpusflow.operators.runs import merge_run_updates
 from corpusflow.operators.text import processed_records
-from corpusflow.plans.store import read_run, replace_run
+from corpusflow.plans.store import next_id, read_run, read_runs, replace_run
 from corpusflow.plans.training import score_records
 from corpusflow.sources.csv_files import write_csv
 from corpusflow.sources.model_store import load_model
@@ -60,6 +60,15 @@ def daily_classification_run(abstract_rows: DataFrame, stop_words: Sequence[str]
     started = clock()
     counts: dict[str, int | None] = {"ingested": None, "processed": None, "predicted": None}
     accuracy = None
+    status = "running"
+
+    def record(finished: dt.datetime | None) -> None:
+        """Write this run's newest log entry; the entries of other runs stay."""
+        entry = (run_id, f"{job_name}[{mode}]", status, counts["ingested"], counts["processed"],
+                 counts["predicted"], accuracy, started, finished, finished or started)
+        replace_run(spark.createDataFrame([entry], SCHEMAS["run_updates"]), f"{store}/run_updates", run_id, "run_id")
+
+    record(None)
     status = "failed"
     try:
         judged = ingest.judged_rows(abstract_rows).persist(StorageLevel.MEMORY_AND_DISK)
@@ -84,7 +93,8 @@ def daily_classification_run(abstract_rows: DataFrame, stop_words: Sequence[str]
             log.exception("snapshot export failed for %s", run_id)
 
         saved = load_model(spark, model_uri)
-        preds = score_records(saved, raw, stop_words, run_id, clock())
+        first_id = next_id(read_runs(spark, f"{store}/predictions", SCHEMAS["predictions"]), run_id)
+        preds = score_records(saved, raw, stop_words, run_id, clock(), first_id)
         replace_run(preds, f"{store}/predictions", run_id)
         stored = read_run(spark, f"{store}/predictions", run_id, PREDICTION_COLUMNS)
         m = stored.agg(F.count(F.lit(1)).alias("n"),
@@ -94,12 +104,6 @@ def daily_classification_run(abstract_rows: DataFrame, stop_words: Sequence[str]
         log.info("run %s: %s rows predicted, accuracy %s", run_id, m.n, m.acc)
         status = "success"
     finally:
-        finished = clock()
-        update = spark.createDataFrame(
-            [(run_id, f"{job_name}[{mode}]", status, counts["ingested"], counts["processed"],
-              counts["predicted"], accuracy, started, finished, finished)],
-            SCHEMAS["run_updates"])
-        new_runs = merge_run_updates(runs, update)
-        version = f"{store}/pipeline_runs/{snapshot_name(run_id)}-{int(finished.timestamp() * 1e6)}"
-        new_runs.write.mode("overwrite").parquet(version)
-    return spark.read.parquet(version).filter(F.col("run_id") == run_id).select(*RUN_COLUMNS)
+        record(clock())
+    updates = read_runs(spark, f"{store}/run_updates", SCHEMAS["run_updates"])
+    return merge_run_updates(runs, updates).filter(F.col("run_id") == run_id).select(*RUN_COLUMNS)

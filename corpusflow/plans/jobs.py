@@ -438,7 +438,8 @@ def score_run_predictions_job(spark, tables_dir):
     training.train_text_classifier(raw, sw, model_uri)
     saved = load_model(spark, model_uri)
     pred_store = new_output_dir(spark, "predictions")
-    preds = training.score_records(saved, raw, sw, JOB_RUN_ID, JOB_CLOCK)
+    first_id = store.next_id(store.read_runs(spark, pred_store, SCHEMAS["predictions"]), JOB_RUN_ID)
+    preds = training.score_records(saved, raw, sw, JOB_RUN_ID, JOB_CLOCK, first_id)
     store.replace_run(preds, pred_store, JOB_RUN_ID)
     result = store.read_run(spark, pred_store, JOB_RUN_ID, PREDICTION_COLUMNS)
     m = result.agg(F.count(F.lit(1)).alias("n"),

@@ -1,6 +1,6 @@
 """Runnable streaming jobs over the stored tables.
 
-Each job streams one table file in row order (``availableNow``), keeps its
+Each job streams one table (``availableNow``: all files there are), keeps its
 checkpoint and outputs under a fresh folder of the shared location, waits
 for the stream to drain and returns the final result as a DataFrame.
 """
@@ -13,17 +13,24 @@ from corpusflow.plans import training
 from corpusflow.plans.jobs import KEPT_LANDED_ROWS_SQL
 from corpusflow.session import ensure_utc, new_output_dir
 from corpusflow.sources.model_store import load_model
-from corpusflow.sources.tables import SCHEMAS, load_stop_words, read_table
+from corpusflow.sources.tables import SCHEMAS, load_stop_words, read_table, table_path
 from corpusflow.streaming import ingest_stream, request_streams, run_updates_stream
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream over the Parquet files of one stored table."""
+def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A stream over one stored table, which is a Parquet file or a folder of parts.
+
+    All files that are there when a micro-batch starts belong to it, so a landed file
+    whose records lie in several parts is judged as a whole, and no part makes the rows
+    of another one late.
+    """
     ensure_utc(spark)
-    return (spark.readStream.schema(SCHEMAS[name])
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .parquet(tables_dir))
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if found.isDirectory():
+        return reader.parquet(table_path(tables_dir, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def stream_ingest_abstract_files_job(spark, tables_dir):

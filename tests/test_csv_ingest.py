@@ -1,74 +1,51 @@
-"""Loading labelled CSV files: header, null, label and quoting rules.
+"""Labelled CSV corpora: what a load accepts, drops and refuses.
 
-All texts below are made up for the tests.
+The records are made up for these tests.
 """
 
+import csv
+
 import pytest
 
 from corpusflow.operators.ingest import ValidationError, load_labelled_csv
 
 
-def write(tmp_path, name, content):
-    p = tmp_path / name
-    p.write_text(content, encoding="utf-8")
-    return str(p)
-
-
-def test_valid_file(spark, tmp_path):
-    path = write(tmp_path, "ok.csv", 'medical_abstract,condition_label\n'
-                 '"Nodule, left lobe",0\n"Polyp seen",1\n"Mass in lung",2\n"Goitre",0\n"Effusion, right",2\n')
-    rows = load_labelled_csv(spark, path).collect()
-    assert len(rows) == 5
-    assert [r.condition_label for r in rows] == [0, 1, 2, 0, 2]
-    assert rows[0].medical_abstract == "Nodule, left lobe"
+@pytest.fixture
+def load(spark, tmp_path):
+    """Write rows (header first) as a CSV file and load it as ``(text, label)`` pairs."""
+    def run(*rows):
+        path = tmp_path / "corpus.csv"
+        with path.open("w", newline="", encoding="utf-8") as out:
+            csv.writer(out).writerows(rows)
+        return [(r.medical_abstract, r.condition_label) for r in load_labelled_csv(spark, str(path)).collect()]
+    return run
 
 
-def test_wrong_header(spark, tmp_path):
-    path = write(tmp_path, "bad_header.csv", "text,label\nsome text,1\n")
-    with pytest.raises(ValueError, match="missing required columns"):
-        load_labelled_csv(spark, path)
+def test_columns_are_found_by_name_in_any_order(load):
+    rows = load(["site", "condition_label", "medical_abstract"],
+                ["b7", "2", "Serial films, unchanged"], ["b9", "0", "Uptake \"cold\" at the isthmus\nrepeat in May"])
+    assert sorted(rows) == [("Serial films, unchanged", 2), ("Uptake \"cold\" at the isthmus\nrepeat in May", 0)]
 
 
-def test_header_case_matters(spark, tmp_path):
-    path = write(tmp_path, "case.csv", "Medical_Abstract,condition_label\nx,1\n")
+@pytest.mark.parametrize("header", [["medical_abstract"], ["MEDICAL_ABSTRACT", "condition_label"], ["abstract", "class"]])
+def test_a_required_column_is_missing(load, header):
     with pytest.raises(ValidationError, match="missing required columns"):
-        load_labelled_csv(spark, path)
+        load(header, ["x"] * len(header))
 
 
-def test_bad_label(spark, tmp_path):
-    path = write(tmp_path, "bad_label.csv", "medical_abstract,condition_label\nsome text,99\n")
-    with pytest.raises(ValueError, match="Unexpected label values"):
-        load_labelled_csv(spark, path)
+@pytest.mark.parametrize("label", ["3", "-1", "benign", "7.5"])
+def test_one_unknown_label_refuses_the_whole_file(load, label):
+    with pytest.raises(ValidationError, match="Unexpected label values"):
+        load(["medical_abstract", "condition_label"], ["kept otherwise", "1"], ["wrong", label])
 
 
-def test_non_numeric_label(spark, tmp_path):
-    path = write(tmp_path, "abc.csv", "medical_abstract,condition_label\nsome text,abc\n")
-    with pytest.raises(ValueError, match="Unexpected label values"):
-        load_labelled_csv(spark, path)
+def test_records_with_a_missing_field_are_dropped_and_decimals_truncated(load):
+    rows = load(["medical_abstract", "condition_label"],
+                ["", "1"], ["null", "0"], ["no class given", ""], ["truncated", "2.7"], [" \t ", "0"])
+    assert sorted(rows) == [("", 0), ("truncated", 2)]
 
 
-def test_missing_file(spark, tmp_path):
+def test_empty_corpus_and_absent_path(load, spark, tmp_path):
+    assert load(["medical_abstract", "condition_label"]) == []
     with pytest.raises(FileNotFoundError):
-        load_labelled_csv(spark, str(tmp_path / "absent.csv"))
-
-
-def test_null_rows_dropped(spark, tmp_path):
-    path = write(tmp_path, "nulls.csv", 'medical_abstract,condition_label\n"good text",1\n,2\n"no label",\n')
-    rows = load_labelled_csv(spark, path).collect()
-    assert [(r.medical_abstract, r.condition_label) for r in rows] == [("good text", 1)]
-
-
-def test_quoting_markers_blank_and_float_labels(spark, tmp_path):
-    path = write(tmp_path, "mixed.csv",
-                 'medical_abstract,condition_label,extra\n'
-                 '"first line\nsecond ""quoted"" line",1.0,x\n'
-                 'NA,1,y\n'
-                 '"   ",1.9,z\n')
-    rows = load_labelled_csv(spark, path).collect()
-    assert [(r.medical_abstract, r.condition_label) for r in rows] == [
-        ('first line\nsecond "quoted" line', 1), ("", 1)]
-
-
-def test_header_only(spark, tmp_path):
-    path = write(tmp_path, "empty.csv", "medical_abstract,condition_label\n")
-    assert load_labelled_csv(spark, path).count() == 0
+        load_labelled_csv(spark, str(tmp_path / "nothing.csv"))

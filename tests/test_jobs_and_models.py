@@ -16,7 +16,7 @@ from corpusflow.operators.near_duplicates import near_duplicate_texts, word_sets
 from corpusflow.operators.text import fit_vocabulary
 from corpusflow.plans import daily_run, store, training
 from corpusflow.sources.model_store import load_model
-from corpusflow.sources.tables import PREDICTION_COLUMNS, load_stop_words, read_table
+from corpusflow.sources.tables import PREDICTION_COLUMNS, SCHEMAS, load_stop_words, read_table
 
 CLOCK = dt.datetime(2025, 1, 15, tzinfo=dt.timezone.utc)
 
@@ -65,12 +65,22 @@ def test_daily_run_is_idempotent_and_records_failures(spark, big):
     assert os.listdir(f"{out}/snapshots/{run_id}")
     with pytest.raises(FileNotFoundError):
         daily_run.daily_classification_run(*args, model + "/absent", out, "r2", "job", "local", lambda: CLOCK)
-    runs_dir = f"{out}/pipeline_runs"
-    latest = sorted(os.listdir(runs_dir))
-    failed = [spark.read.parquet(f"{runs_dir}/{v}").filter(F.col("run_id") == "r2").first() for v in latest]
-    failed = [r for r in failed if r is not None]
-    assert failed and failed[0].status == "failed" and failed[0].records_predicted is None
-    assert failed[0].records_ingested is not None
+    log = {r.run_id: r for r in store.read_runs(spark, f"{out}/run_updates", SCHEMAS["run_updates"]).collect()}
+    assert {k: r.status for k, r in log.items()} == {run_id: "success", "r2": "failed"}
+    assert log["r2"].records_predicted is None and log["r2"].records_ingested is not None
+
+
+def test_run_ids_stay_text_and_prediction_ids_do_not_repeat(spark, sf):
+    rows = read_table(spark, sf, "predictions").limit(4).drop("id", "pipeline_run_id")
+    base = tempfile.mkdtemp(prefix="store-") + "/predictions"
+    for run_id in ("007", "2024-11-01", "007"):
+        first = store.next_id(store.read_runs(spark, base, SCHEMAS["predictions"]), run_id)
+        numbered = rows.withColumn("id", F.monotonically_increasing_id() + first).withColumn("pipeline_run_id", F.lit(run_id))
+        store.replace_run(numbered.select(*PREDICTION_COLUMNS), base, run_id)
+    found = store.read_runs(spark, base, SCHEMAS["predictions"]).collect()
+    assert sorted({r.pipeline_run_id for r in found}) == ["007", "2024-11-01"]
+    assert len(found) == len({r.id for r in found}) == 8
+    assert store.read_run(spark, base, "007", PREDICTION_COLUMNS).first().pipeline_run_id == "007"
 
 
 def test_split_sizes_and_partition_independence(spark, big):

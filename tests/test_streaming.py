@@ -12,6 +12,7 @@ from corpusflow.operators import runs as R
 from corpusflow.operators.ingest import accepted_records
 from corpusflow.sources.tables import SCHEMAS, read_table, table_path
 from corpusflow.streaming import ingest_stream, request_streams, run_updates_stream
+from corpusflow.streaming import jobs as stream_jobs
 
 
 def split_table(src: str, parts: int, order=None) -> str:
@@ -129,3 +130,18 @@ def test_classify_stream_restart_answers_each_request_once(spark, sf):
     accepted = read_table(spark, sf, "classify_requests").filter(
         F.col("input_text").isNotNull() & (F.length(F.regexp_replace("input_text", r"(?U)^\s+|\s+$", "")) > 0))
     assert got.count() == got.select("request_id").distinct().count() == accepted.count()
+
+
+def test_streams_read_tables_stored_in_parts(spark, small_dir):
+    """A landed file is judged over all its records though they lie in several parts."""
+    source = os.path.join(os.path.dirname(small_dir), "sf0.1")
+    folder = tempfile.mkdtemp(prefix="parts-")
+    for name in ("abstract_rows", "raw_records", "classify_requests", "run_updates", "pipeline_runs"):
+        read_table(spark, source, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    key = lambda df: sorted((r.source_file, r.line_no) for r in df.select("source_file", "line_no").collect())
+    streamed = key(stream_jobs.stream_ingest_abstract_files_job(spark, folder))
+    assert streamed == key(stream_jobs.stream_ingest_abstract_files_job(spark, source)) and streamed
+    volume = stream_jobs.stream_request_volume_windows_job(spark, folder).agg(F.sum("requests")).first()[0]
+    assert volume == read_table(spark, source, "classify_requests").count()
+    assert (sorted(r.run_id for r in stream_jobs.stream_merge_run_updates_job(spark, folder).collect())
+            == sorted(r.run_id for r in stream_jobs.stream_merge_run_updates_job(spark, source).collect()))

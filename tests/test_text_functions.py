@@ -1,4 +1,6 @@
-"""Cleaning, stripping and label parsing on small inline inputs."""
+"""Text columns against a plain-Python statement of their rules, on generated and odd inputs."""
+
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -8,47 +10,36 @@ from pyspark.sql import functions as F
 from corpusflow.functions.text import clean_text, parse_label, strip_text, token_count, word_tokens
 from corpusflow.sources.tables import load_stop_words
 
-CASES = [
-    ("RENAL Scan", "renal scan", 2),
-    ("Mass, 40% larger!", "mass larger", 2),
-    ("T3N1M0 grade 2", "n grade", 2),
-    ("the scan is a copy of it", "scan copy", 2),
-    ("polyp biopsy polyp", "polyp biopsy polyp", 3),
-    ("of the and", "", 0),
-    ("left    lobe", "left lobe", 2),
-    ("A 51-year-old with no X-ray change.", "year old x ray change", 5),
-    ("naïve café", "na caf", 2),
-    ("", "", 0),
-    (None, "", 0),
-]
-
 
 @pytest.fixture(scope="module")
 def stop(spark, small_dir):
     return load_stop_words(spark, small_dir)
 
 
-def test_cleaning_behaviours(spark, stop):
-    df = spark.createDataFrame([(t,) for t, _, _ in CASES], "t string")
-    got = df.select(clean_text("t", stop).alias("c"), token_count(word_tokens("t", stop)).alias("n")).collect()
-    assert [(r.c, r.n) for r in got] == [(c, n) for _, c, n in CASES]
+def words(text, stop):
+    """The rule: runs of a-z after lower-casing, without stop words."""
+    return [w for w in re.findall("[a-z]+", (text or "").lower()) if w not in stop]
 
 
-def test_non_string_input_gives_empty_text(spark, stop):
-    df = spark.createDataFrame([(12345,)], "x int")
-    assert df.select(clean_text(F.col("x").cast("string"), stop).alias("c")).first().c == ""
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="abTHE the0-9,.\u00e9\n\u3000", max_size=60)), min_size=1, max_size=12))
+def test_clean_text_and_count_follow_the_rule(spark, stop, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(clean_text("t", stop).alias("c"), token_count(word_tokens("t", stop)).alias("n")).collect()
+    assert [(r.c, r.n) for r in got] == [(" ".join(words(t, set(stop))), len(words(t, set(stop)))) for t in texts]
 
 
-def test_strip_removes_unicode_edge_whitespace(spark):
-    df = spark.createDataFrame([("\t　 text with  inner \n",), ("   ",)], "t string")
-    assert [r.s for r in df.select(strip_text("t").alias("s")).collect()] == ["text with  inner", ""]
+@pytest.mark.parametrize("edge", ["\t", "\u3000", "\xa0", "\r\n", "\u2028"])
+def test_strip_takes_every_kind_of_white_space_off_both_ends_only(spark, edge):
+    df = spark.createDataFrame([(f"{edge}one{edge}two{edge}{edge}",), (edge,), (None,)], "t string")
+    assert [r.s for r in df.select(strip_text("t").alias("s")).collect()] == [f"one{edge}two", "", None]
 
 
 def test_parse_label_truncates_and_rejects(spark):
-    vals = [" 1", "1.0", "1.9", "-1", "abc", "2 ", "-0.5", "99", "1e3"]
+    vals = ["2.0 ", "+1", ".5", "-2.99", "1,0", "0x1", "", "12345678901", "007"]
     df = spark.createDataFrame([(v,) for v in vals], "l string")
     got = [r.p for r in df.select(parse_label("l").alias("p")).collect()]
-    assert got == [1, 1, 1, -1, None, 2, 0, 99, None]
+    assert got == [2, 1, 0, -2, None, None, None, None, 7]
 
 
 @settings(max_examples=30, deadline=None)
