@@ -103,7 +103,9 @@ def read_shards(manifest: DataFrame, folder: str) -> DataFrame:
                      pa.array(row["lengths"], pa.int64()), pa.array(crc, pa.int64())],
                     ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    spread = manifest.join(places, "file").select("file", "start", "doc_ids", "lengths").repartition("file")
+    # A number of its own keeps Spark from reading all shards in one task, as their rows are short.
+    tasks = max(1, -(-manifest.count() // 2))
+    spread = manifest.join(places, "file").select("file", "start", "doc_ids", "lengths").repartition(tasks, "file")
     return spread.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
