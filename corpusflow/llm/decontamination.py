@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusflow.llm.common import ascii_lower, read, stored
+from corpusflow.llm.common import ascii_lower, let, read, stored
 
 WINDOW = 13
 SHINGLE = 5
@@ -32,25 +32,25 @@ def word_list(text: Column) -> Column:
     return F.when(spaced == "", F.array().cast("array<string>")).otherwise(F.split(spaced, " "))
 
 
-def _parts(words: Column, size: Column) -> Column:
-    """All runs of ``size`` words with their starts (from 0)."""
+def _starts(words: Column, size: Column) -> Column:
+    """Where runs of ``size`` words start (from 0)."""
     starts = F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size))
-    return F.transform(F.coalesce(starts, F.array().cast("array<int>")),
-                       lambda i: F.struct(i.alias("at"), F.slice(words, i + 1, size).alias("part")))
+    return F.coalesce(starts, F.array().cast("array<int>"))
 
 
 def _shingles(words: Column, size: Column) -> Column:
-    return F.transform(_parts(words, size), lambda p: F.struct(
-        p["at"].alias("at"), F.xxhash64(p["part"]).alias("shingle")))
+    """The runs of ``size`` words as hashes over word hashes, which are made once."""
+    return let(F.transform(words, lambda w: F.xxhash64(w)), lambda hashes: F.transform(
+        _starts(hashes, size), lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(hashes, i + 1, size)).alias("shingle"))))
 
 
 def item_windows(items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct windows ``(window_id, words)`` and ``(window_id, item_id)`` for each item."""
     words = items.select("item_id", word_list(F.col("text")).alias("words")).where(F.size("words") > 0)
-    each = words.select("item_id", F.explode(
-        _parts(F.col("words"), F.least(F.size("words"), F.lit(WINDOW)))).alias("w"))
-    each = each.select("item_id", F.col("w.part").alias("words"),
-                       F.sha2(F.array_join("w.part", " "), 256).alias("window_id"))
+    size = F.least(F.size("words"), F.lit(WINDOW))
+    each = words.select("item_id", F.explode(F.transform(
+        _starts(F.col("words"), size), lambda i: F.slice("words", i + 1, size))).alias("words"))
+    each = each.withColumn("window_id", F.sha2(F.array_join("words", " "), 256))
     return (each.groupBy("window_id").agg(F.first("words").alias("words")),
             each.select("window_id", "item_id").distinct())
 
