@@ -81,17 +81,20 @@ def argmax_first(values: Sequence[Column]) -> Column:
 
 
 def score_naive_bayes(model: NaiveBayesModel, df: DataFrame, stop_words: Sequence[str],
-                      key: str, text: str) -> DataFrame:
-    """``(key, p array<double>)`` for every row of ``df``; null text gets the prior."""
+                      key: str, text: str, keep: Sequence[str] = ()) -> DataFrame:
+    """``(key, *keep, p array<double>)`` for every row of ``df``; null text gets the prior.
+
+    ``keep`` names columns that each key has one value of, such as its label.
+    """
     k = model.num_classes
-    occ = df.select(key, F.explode_outer(word_tokens(text, stop_words)).alias("word"))
+    occ = df.select(key, *keep, F.explode_outer(word_tokens(text, stop_words)).alias("word"))
     hit = occ.join(F.broadcast(model.word_loglik), "word", "left")
-    sums = hit.groupBy(key).agg(*[F.coalesce(F.sum(F.col("ll")[i]), F.lit(0.0)).alias(f"s{i}")
-                                  for i in range(k)])
+    sums = hit.groupBy(key, *keep).agg(*[F.coalesce(F.sum(F.col("ll")[i]), F.lit(0.0)).alias(f"s{i}")
+                                         for i in range(k)])
     scored = sums.crossJoin(F.broadcast(model.priors))
     scores = [F.col("prior")[i] + F.col(f"s{i}") for i in range(k)]
     probs = class_probabilities(scores)
-    return scored.select(key, F.array(*probs).alias("p"))
+    return scored.select(key, *keep, F.array(*probs).alias("p"))
 
 
 def with_prediction(scored: DataFrame, k: int = NUM_CLASSES) -> DataFrame:

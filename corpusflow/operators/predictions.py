@@ -315,20 +315,16 @@ def evaluate_run_confidences(pred: DataFrame, raw: DataFrame) -> DataFrame:
         F.avg(-F.log(F.greatest(true_conf, F.lit(PROB_FLOOR)))).alias("cross_entropy"))
 
 
-def approx_distinct_records_per_run(pred: DataFrame, rsd: float = 0.005,
-                                    exact_below: int = 1_500) -> DataFrame:
-    """Distinct records per run from a HyperLogLog++ sketch; runs whose
-    estimate is small are recounted exactly (their rows are few by definition)."""
-    approx = pred.groupBy("pipeline_run_id").agg(
+def approx_distinct_records_per_run(pred: DataFrame, log_entries: int = 16) -> DataFrame:
+    """Distinct records per run from one theta sketch of ``2**log_entries`` hashes a run.
+
+    Runs with fewer distinct records than that are counted exactly; beyond it the
+    standard error is ``2**(-log_entries / 2)``, 0.4 % by default.
+    """
+    return pred.groupBy("pipeline_run_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("processed_record_id", rsd).alias("approx")).persist()
-    small = broadcast_if_small(approx.filter(F.col("approx") <= exact_below).select("pipeline_run_id"),
-                               MAX_BROADCAST_RUNS)
-    exact = (pred.join(small, "pipeline_run_id", "left_semi")
-             .groupBy("pipeline_run_id").agg(F.countDistinct("processed_record_id").alias("exact")))
-    return (approx.join(exact, "pipeline_run_id", "left")
-            .select("pipeline_run_id", "rows",
-                    F.coalesce("exact", "approx").cast("long").alias("distinct_records")))
+        F.theta_sketch_estimate(F.theta_sketch_agg("processed_record_id", log_entries))
+        .cast("long").alias("distinct_records"))
 
 
 def run_log_reconciliation(runs: DataFrame, pred: DataFrame) -> DataFrame:

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusflow.functions.text import strip_text
 from corpusflow.operators.ids import rank_within_groups
-from corpusflow.session import ship_package
 
 
 def request_key(text: str = "input_text"):
@@ -52,47 +48,23 @@ def frequent_request_texts(requests: DataFrame, k: int = 10) -> DataFrame:
                     (F.col("requests") / F.col("n")).alias("share")))
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary of one partition, merged batch by batch.
-
-    Memory stays at ``capacity`` counters plus one Arrow batch.  Each counter
-    underestimates its key's true count by at most rows / (capacity + 1).
-    """
-    summary = pd.Series(dtype="int64")
-    for pdf in batches:
-        counts = pdf["text_key"].value_counts()
-        summary = summary.add(counts, fill_value=0).astype("int64")
-        if len(summary) > capacity:
-            cut = summary.nlargest(capacity + 1).iloc[-1]
-            summary = summary[summary > cut] - cut
-    yield pd.DataFrame({"text_key": summary.index.astype(str), "requests": summary.values.astype("int64")})
-
-
 def approx_frequent_request_texts(requests: DataFrame, min_share: float = 0.01,
                                   error: float = 0.001) -> DataFrame:
-    """Heavy hitters in one pass with bounded memory (merged Misra-Gries).
+    """Keys with at least ``min_share`` of all requests, in one pass with bounded memory.
 
-    With capacity ``1/error`` counters every estimate is at most ``error * n``
-    below the true count, so returning estimates of at least
-    ``(min_share - error) * n`` keeps every key of share ``min_share`` and
-    drops every key under ``min_share - error``.
+    The frequent-items sketch overstates a count by at most 3.5 / (4 / 3 * tracked
+    keys) of all rows.  ``5 / error`` tracked keys keep that well below ``error``, so
+    keys under ``min_share - error`` never reach the threshold and no key above
+    ``min_share`` misses it.
     """
-    capacity = int(round(1 / error))
-    ship_package(requests.sparkSession)
     keyed = requests.select(request_key().alias("text_key")).filter(
         F.col("text_key").isNotNull() & (F.col("text_key") != ""))
-    partial = keyed.mapInPandas(lambda it: _misra_gries(it, capacity),
-                                "text_key string, requests long")
-    merged = partial.groupBy("text_key").agg(F.sum("requests").alias("requests")).persist()
-    # Merging summaries: subtract the (capacity+1)-th largest counter.
-    cut_row = (merged.orderBy(F.col("requests").desc()).limit(capacity + 1)
-               .agg(F.count(F.lit(1)).alias("m"), F.min("requests").alias("c")))
-    cut = cut_row.select(F.when(F.col("m") > capacity, F.col("c")).otherwise(F.lit(0)).alias("cut"))
-    n = keyed.agg(F.count(F.lit(1)).alias("n"))
-    est = (merged.crossJoin(F.broadcast(cut)).crossJoin(F.broadcast(n))
-           .select("text_key", (F.col("requests") - F.col("cut")).alias("requests"), "n"))
-    return (est.filter(F.col("requests") >= F.lit(min_share - error) * F.col("n"))
-            .select("text_key", F.col("requests").cast("long")))
+    most = int(1 / (min_share - error)) + 1
+    found = keyed.agg(F.count(F.lit(1)).alias("n"),
+                      F.expr(f"approx_top_k(text_key, {most}, {int(5 / error)})").alias("top"))
+    return (found.select("n", F.inline("top"))
+            .filter(F.col("count") >= min_share * F.col("n"))
+            .select(F.col("item").alias("text_key"), F.col("count").alias("requests")))
 
 
 # --- DuckDB statements of the same results ---

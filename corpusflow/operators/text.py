@@ -2,7 +2,7 @@
 
 Cleaning is one built-in expression per row (lower, regexp_extract_all,
 filter), so it is narrow and codegen'd.  The vocabulary is a grouped
-aggregation over exploded words; encoding joins words to the capped
+aggregation over exploded words; encoding looks words up in the capped
 vocabulary, whose size is bounded by the cap and is therefore broadcast.
 """
 
@@ -11,12 +11,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.config import MAX_LEN, NUM_CLASSES, NUM_WORDS, OOV_ID, OOV_TOKEN, PAD_ID
 from corpusflow.functions.text import clean_text, token_count, word_tokens
 from corpusflow.operators.ids import assign_dense_ids
+from corpusflow.session import ship_package
 
 
 def _ts(t: dt.datetime | Column) -> Column:
@@ -99,17 +101,20 @@ def encode_tokens(raw: DataFrame, stop_words: Sequence[str], vocab: DataFrame,
                   num_words: int = NUM_WORDS, key: str = "id") -> DataFrame:
     """``(key, token_ids)``: words to ids in order, unknown and capped words to 1.
 
-    An empty clean text gives ``[]``.
+    An empty clean text gives ``[]``.  The capped vocabulary, fewer than ``num_words``
+    words, is sent to every worker once, and texts are encoded where they lie.
     """
-    words = raw.select(key, F.posexplode_outer(word_tokens("original_text", stop_words))
-                       .alias("pos", "word"))
-    joined = words.join(F.broadcast(capped_vocabulary(vocab, num_words)), "word", "left")
-    item = F.when(F.col("pos").isNotNull(),
-                  F.struct("pos", F.coalesce("token_id", F.lit(OOV_ID)).alias("tid")))
-    return (joined.groupBy(key)
-            .agg(F.array_sort(F.collect_list(item)).alias("__items"))
-            .select(key, F.transform("__items", lambda s: s["tid"]).cast("array<int>")
-                    .alias("token_ids")))
+    spark = raw.sparkSession
+    ship_package(spark)
+    known = spark.sparkContext.broadcast(
+        {r["word"]: r["token_id"] for r in capped_vocabulary(vocab, num_words).collect()})
+
+    @F.pandas_udf("array<int>")
+    def encoded(texts: pd.Series) -> pd.Series:
+        ids = known.value
+        return texts.map(lambda words: [ids.get(w, OOV_ID) for w in words])
+
+    return raw.select(key, encoded(word_tokens("original_text", stop_words)).alias("token_ids"))
 
 
 def pad_sequence(ids: Column | str, max_len: int = MAX_LEN) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow.operators import classify, corpus, ingest, naive_bayes, predictions, requests, runs
-from corpusflow.operators import bilstm, near_duplicates, sampling, text, training_history
+from corpusflow.operators import bilstm, near_duplicates, sampling, text, training_history, vocabulary_drift
 from corpusflow.operators.bilstm_net import NetConfig
 from corpusflow.operators.logistic import fit_logistic_regression, logistic_request_scores
 from corpusflow.plans import daily_run, store, training
@@ -37,6 +37,8 @@ RUN_LOG_AS_OF = dt.datetime(2024, 12, 20, 0, 0, 0, tzinfo=UTC)
 # Run written by the scoring and daily jobs.
 JOB_RUN_ID = "scheduled__2025-01-15T06:00:00+00:00"
 JOB_NAME = "clinical_text_daily"
+# Run that holds the records scored after all others.
+NEW_RECORDS_RUN_ID = "manual__2025-01-15T00:00:00+00:00"
 
 
 # Tables whose rows carry text that is cleaned, tokenised or scored per row.
@@ -198,14 +200,10 @@ def export_corpus_job(spark, tables_dir):
     raw = _t(spark, tables_dir, "raw_records")
     out = new_output_dir(spark, "corpus")
     target, backup = f"{out}/corpus", f"{out}/backup/corpus"
-    write_csv(raw.select(F.col("original_text").alias("medical_abstract"),
-                         F.col("label_raw").alias("condition_label")), target)
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    src = jvm.org.apache.hadoop.fs.Path(target)
-    dst = jvm.org.apache.hadoop.fs.Path(backup)
-    jvm.org.apache.hadoop.fs.FileUtil.copy(src.getFileSystem(conf), src, dst.getFileSystem(conf), dst,
-                                           False, conf)
+    corpus_rows = raw.select(F.col("original_text").alias("medical_abstract"),
+                             F.col("label_raw").alias("condition_label"))
+    write_csv(corpus_rows, target)
+    write_csv(corpus_rows, backup)
     schema = "medical_abstract string, condition_label int"
     return read_csv(spark, target, spark.createDataFrame([], schema).schema)
 
@@ -482,14 +480,40 @@ def train_bilstm_classifier_job(spark, tables_dir):
     return history
 
 
+def _saved_network_scores(spark, tables_dir, raw):
+    """``(id, p)`` of the stored recurrent network, which reads texts through its own vocabulary."""
+    weights, cfg = bilstm.network_from_rows(_t(spark, tables_dir, "saved_weights"))
+    vocab = _t(spark, tables_dir, "saved_vocabulary").withColumnRenamed("word", "token")
+    if vocab.isEmpty():
+        raise ValueError("the saved network has no vocabulary")
+    seqs = text.encode_and_pad(raw, _sw(spark, tables_dir), vocab, cfg.vocab_size)
+    return bilstm.score_bilstm(seqs, weights, cfg)
+
+
 def bilstm_batch_scoring_job(spark, tables_dir):
-    """Train and save the network, reload it, and score every record's padded sequence."""
-    seqs = _sequence_splits(spark, tables_dir)
-    out = new_output_dir(spark, "bilstm")
-    bilstm.train_bilstm(seqs.filter(F.col("split") == "train"), seqs.filter(F.col("split") == "validation"),
-                        COMPACT_NET, out, epochs=2)
-    weights, cfg = bilstm.load_weights(spark, f"{out}/best")
-    return bilstm.bilstm_scores(bilstm.score_bilstm(seqs, weights, cfg))
+    """Class probabilities of the stored recurrent network for every record."""
+    return bilstm.bilstm_scores(_saved_network_scores(spark, tables_dir, _t(spark, tables_dir, "raw_records")))
+
+
+def score_new_records_job(spark, tables_dir):
+    """Score the records that no other run has scored, and keep them as one run of the store."""
+    raw, pred = _t(spark, tables_dir, "raw_records"), _t(spark, tables_dir, "predictions")
+    others = pred.where(~F.col("pipeline_run_id").eqNullSafe(NEW_RECORDS_RUN_ID))
+    new = spread(raw.join(others.select(F.col("processed_record_id").alias("id")), "id", "left_anti"))
+    scored = _saved_network_scores(spark, tables_dir, new).join(raw.select("id", "label_raw"), "id")
+    rows = training.prediction_rows(scored, NEW_RECORDS_RUN_ID, JOB_CLOCK, store.next_id(pred, NEW_RECORDS_RUN_ID))
+    out = new_output_dir(spark, "predictions")
+    store.replace_run(rows, out, NEW_RECORDS_RUN_ID)
+    result = store.read_run(spark, out, NEW_RECORDS_RUN_ID, PREDICTION_COLUMNS)
+    m = result.agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("is_correct").cast("int")).alias("acc")).first()
+    log.info("rows predicted %s, accuracy %s", m.n, None if m.acc is None else f"{m.acc:.4f}")
+    return result
+
+
+def class_vocabulary_drift_job(spark, tables_dir):
+    return vocabulary_drift.class_vocabulary_drift(
+        _t(spark, tables_dir, "predictions"), _t(spark, tables_dir, "raw_records"), _sw(spark, tables_dir),
+        _t(spark, tables_dir, "saved_vocabulary"))
 
 
 # --- DuckDB statements for the jobs with fixed parameters ---

@@ -78,6 +78,16 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("word", T.StringType()),
         T.StructField("lang", T.StringType()),
     ]),
+    "saved_vocabulary": T.StructType([
+        T.StructField("word", T.StringType()),
+        T.StructField("token_id", T.IntegerType()),
+    ]),
+    "saved_weights": T.StructType([
+        T.StructField("row_id", T.LongType()),
+        T.StructField("tensor", T.StringType()),
+        T.StructField("row_no", T.IntegerType()),
+        T.StructField("weights", T.ArrayType(T.DoubleType())),
+    ]),
 }
 SCHEMAS["run_updates"] = T.StructType(
     SCHEMAS["pipeline_runs"].fields + [T.StructField("logged_at", _TS)]

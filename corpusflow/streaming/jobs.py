@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from corpusflow.plans import training
 from corpusflow.plans.jobs import KEPT_LANDED_ROWS_SQL
 from corpusflow.session import ensure_utc, new_output_dir
-from corpusflow.sources.model_store import load_model
+from corpusflow.sources.model_store import load_model, save_model
 from corpusflow.sources.tables import SCHEMAS, load_stop_words, read_table, table_path
 from corpusflow.streaming import ingest_stream, request_streams, run_updates_stream
 
@@ -50,9 +50,10 @@ def stream_merge_run_updates_job(spark, tables_dir):
 
 
 def classify_request_stream_job(spark, tables_dir):
+    """Answer requests with the model that answers them in batches: trained on all records."""
     raw, sw = read_table(spark, tables_dir, "raw_records"), load_stop_words(spark, tables_dir)
     model_uri = new_output_dir(spark, "model")
-    training.train_text_classifier(raw, sw, model_uri)
+    save_model(*training.train_on(raw, sw), model_uri)
     saved = load_model(spark, model_uri)
     out = new_output_dir(spark, "stream_answers")
     q = request_streams.run_classify_stream(table_stream(spark, tables_dir, "classify_requests"), saved.model, sw,

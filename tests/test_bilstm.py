@@ -3,10 +3,13 @@
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from corpusflow.operators import bilstm
-from corpusflow.operators.bilstm_net import NetConfig, forward, init_params, loss_and_grads, to_bytes
+from corpusflow.operators.bilstm_net import NetConfig, forward, from_bytes, init_params, loss_and_grads
+from corpusflow.plans import jobs
+from corpusflow.sources.tables import read_table
 
 TINY = NetConfig(vocab_size=7, embed_dim=3, lstm1=2, lstm2=2, dense=3, classes=3,
                  input_dropout=0.0, lstm_output_dropout=0.0, dense_dropout=0.0)
@@ -35,6 +38,29 @@ def test_padding_steps_change_the_state():
     assert not np.allclose(a, b)
 
 
+def test_network_stored_as_matrix_rows_loads_unchanged(spark):
+    p = init_params(TINY, 5)
+    rows = [(tensor, i, [float(x) for x in row]) for tensor, name in bilstm.TENSORS.items()
+            for i, row in enumerate(np.atleast_2d(p[name]))]
+    table = spark.createDataFrame(rows + rows[:3], "tensor string, row_no int, weights array<double>").repartition(3)
+    weights, cfg = bilstm.network_from_rows(table)
+    loaded = from_bytes(weights)
+    assert (cfg.vocab_size, cfg.embed_dim, cfg.lstm1, cfg.lstm2, cfg.dense, cfg.classes) == (7, 3, 2, 2, 3, 3)
+    assert loaded.keys() == p.keys() and all(np.array_equal(loaded[k], p[k].astype(np.float32)) for k in p)
+    with pytest.raises(ValueError, match="output_bias"):
+        bilstm.network_from_rows(table.where("tensor != 'output_bias'"))
+
+
+def test_new_records_are_scored_once_with_ids_after_all_others(spark, small_dir):
+    raw, pred = (read_table(spark, small_dir, t) for t in ("raw_records", "predictions"))
+    got = jobs.score_new_records_job(spark, small_dir).orderBy("processed_record_id").collect()
+    scored = {r[0] for r in pred.select("processed_record_id").collect()}
+    assert [r.processed_record_id for r in got] == sorted({r[0] for r in raw.select("id").collect()} - scored)
+    last = pred.agg(F.max("id")).first()[0]
+    assert [r.id for r in got] == list(range(last + 1, last + 1 + len(got)))
+    assert sum(r.is_correct for r in got) >= 0.6 * len(got)
+
+
 def made_up_sequences(spark, n=256, length=12):
     rng = np.random.default_rng(0)
     rows = []

@@ -4,12 +4,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from corpusflow.operators.text import pad_sequence
+from corpusflow.operators.text import encode_and_pad, pad_sequence
 from corpusflow.plans import jobs
+from corpusflow.plans.training import split_corpus
+from corpusflow.sources.tables import read_table
 
 PYTHON_NODES = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
-JVM_ONLY = [jobs.clean_raw_records_job, jobs.fit_vocabulary_job, jobs.encode_and_pad_job,
-            jobs.naive_bayes_scores_job, jobs.classify_request_batch_job, jobs.top_terms_per_class_job,
+JVM_ONLY = [jobs.clean_raw_records_job, jobs.fit_vocabulary_job, jobs.naive_bayes_scores_job,
+ jobs.classify_request_batch_job, jobs.top_terms_per_class_job,
             jobs.near_duplicate_texts_job, jobs.latest_run_confusion_job, jobs.run_class_metrics_job,
             jobs.ingest_file_report_job, jobs.merge_run_updates_job, jobs.stratified_split_job]
 
@@ -24,6 +26,14 @@ def test_no_python_in_plan(spark, small_dir, job):
     assert not any(node in plan for node in PYTHON_NODES), plan
 
 
+def test_texts_stay_in_place_when_split_and_encoded(spark, small_dir):
+    raw = read_table(spark, small_dir, "raw_records")
+    texts, ends = plan_text(split_corpus(raw)).split("BroadcastExchange", 1)
+    assert "original_text" in texts and "Exchange" not in texts and "original_text" not in ends
+    vocab = spark.createDataFrame([("nodule", 2, 5)], "token string, token_id int, term_count long")
+    assert "Exchange" not in plan_text(encode_and_pad(raw, [], vocab))
+
+
 def test_run_filter_and_columns_reach_the_scan(spark, small_dir):
     from corpusflow.operators.predictions import detail_rows
     from corpusflow.sources.tables import read_table
