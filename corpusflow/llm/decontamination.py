@@ -38,10 +38,14 @@ def _starts(words: Column, size: Column) -> Column:
     return F.coalesce(starts, F.array().cast("array<int>"))
 
 
-def _shingles(words: Column, size: Column) -> Column:
-    """The runs of ``size`` words as hashes over word hashes, which are made once."""
+def _shingles(words: Column, size: Column, most: int = SHINGLE) -> Column:
+    """The runs of ``size`` words (at most ``most``) as hashes over word hashes, which are made once.
+
+    A run that is the whole text may be shorter: places after its end are null and leave the hash as it is.
+    """
     return let(F.transform(words, lambda w: F.xxhash64(w)), lambda hashes: F.transform(
-        _starts(hashes, size), lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(hashes, i + 1, size)).alias("shingle"))))
+        _starts(hashes, size), lambda i: F.struct(
+            i.alias("at"), F.xxhash64(*[F.get(hashes, i + k) for k in range(most)]).alias("shingle"))))
 
 
 def item_windows(items: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -70,7 +74,7 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
         "window_id", "length", "size", "s.at", "s.shingle")
     # Windows shorter than a shingle are joined whole, so their lengths are looked for too.
     sizes = sorted(r["size"] for r in shingled.select("size").distinct().collect()) or [SHINGLE]
-    found = F.flatten(F.array(*[_shingles(F.col("words"), F.lit(k)) for k in sizes]))
+    found = F.flatten(F.array(*[_shingles(F.col("words"), F.lit(k), k) for k in sizes]))
     in_docs = stored(
         texts.select("doc_id", F.size("words").alias("n_words"), F.explode(found).alias("s"))
         .select("doc_id", "n_words", F.col("s.at").alias("doc_at"), "s.shingle")
