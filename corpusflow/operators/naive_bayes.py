@@ -39,7 +39,9 @@ class NaiveBayesModel:
 
 def fit_naive_bayes(train: DataFrame, stop_words: Sequence[str], vocab: DataFrame,
                     num_words: int = NUM_WORDS, k: int = NUM_CLASSES,
-                    text: str = "original_text", label: str = "label_raw") -> NaiveBayesModel:
+                    text: str = "original_text", label: str = "label_raw",
+                    smoothing: float = 1.0) -> NaiveBayesModel:
+    """The model of ``train``; ``smoothing`` is added to every word count."""
     words = capped_vocabulary(vocab, num_words).select("word")
     occ = train.select(F.col(label).alias("c"), F.explode(word_tokens(text, stop_words)).alias("word"))
     counts = (occ.join(F.broadcast(words), "word", "left_semi")
@@ -50,7 +52,8 @@ def fit_naive_bayes(train: DataFrame, stop_words: Sequence[str], vocab: DataFram
     totals = per_word.agg(F.count(F.lit(1)).alias("V"),
                           *[F.sum(f"n{i}").alias(f"total{i}") for i in range(k)])
     consts = class_rows.crossJoin(totals)
-    ll = F.array(*[F.log((F.col(f"n{i}") + 1) / (F.col(f"total{i}") + F.col("V"))) for i in range(k)])
+    ll = F.array(*[F.log((F.col(f"n{i}") + smoothing) / (F.col(f"total{i}") + smoothing * F.col("V")))
+                   for i in range(k)])
     word_loglik = per_word.crossJoin(F.broadcast(consts)).select("word", ll.alias("ll"))
     priors = consts.select(F.array(*[F.log((F.col(f"rows{i}") + 1) / (F.col("N") + k))
                                      for i in range(k)]).alias("prior"))

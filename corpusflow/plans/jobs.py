@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow.operators import classify, corpus, ingest, naive_bayes, predictions, requests, runs
-from corpusflow.operators import bilstm, near_duplicates, sampling, text, training_history, vocabulary_drift
+from corpusflow.operators import bilstm, cross_validation, near_duplicates, sampling, text, training_history, vocabulary_drift
 from corpusflow.operators.bilstm_net import NetConfig
 from corpusflow.operators.logistic import fit_logistic_regression, logistic_request_scores
 from corpusflow.plans import daily_run, store, training
@@ -428,6 +428,19 @@ def held_out_evaluation_job(spark, tables_dir):
     return training.held_out_evaluation(_t(spark, tables_dir, "raw_records"), _sw(spark, tables_dir))
 
 
+def tune_text_classifier_job(spark, tables_dir):
+    """Choose smoothing and vocabulary size by cross-validation; the chosen model is trained and saved."""
+    return training.tune_text_classifier(_t(spark, tables_dir, "raw_records"), _sw(spark, tables_dir),
+                                         new_output_dir(spark, "model"))
+
+
+def suspect_labels_job(spark, tables_dir):
+    """Records to relabel: a classifier that never saw their text contradicts their label."""
+    raw, sw = _t(spark, tables_dir, "raw_records"), _sw(spark, tables_dir)
+    texts = cross_validation.distinct_texts(raw, sw).persist(StorageLevel.MEMORY_AND_DISK)
+    return cross_validation.suspect_labels(raw, texts, sw)
+
+
 def score_run_predictions_job(spark, tables_dir):
     """Train and save the model, reload it, score every record for one run and
     replace that run in a prediction store."""
