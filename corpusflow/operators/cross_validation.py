@@ -79,7 +79,8 @@ def _word_scores(texts: DataFrame, settings: Sequence[Setting]) -> DataFrame:
 
 
 def cross_validated(texts: DataFrame, settings: Sequence[Setting]) -> DataFrame:
-    """``texts`` with ``p``: for each setting, the class probabilities by the model of the other folds."""
+    """Each text once per ``setting`` (its place in ``settings``), with the class probabilities ``p``
+    by the model of the other folds."""
     per_fold = texts.groupBy("fold").agg(*[F.sum(c).alias(c) for c in ("n", *_COUNTS)])
     priors = _over_other_folds(per_fold, [], ["n", *_COUNTS]).select("fold", F.array(
         *[F.log((F.col(c) + 1) / (F.col("n") + NUM_CLASSES)) for c in _COUNTS]).alias("prior"))
@@ -89,9 +90,10 @@ def cross_validated(texts: DataFrame, settings: Sequence[Setting]) -> DataFrame:
     # With a single fold in use there is no other to learn from: all classes are equally likely.
     prior = lambda c: F.coalesce(F.col("prior")[c], F.lit(0.0))
     score = lambda s, c: prior(c) + F.coalesce(F.col("ll")[s * NUM_CLASSES + c], F.lit(0.0))
-    probabilities = [F.array(*class_probabilities([score(s, c) for c in _CLASSES])) for s in range(len(settings))]
+    scores = F.array(*[F.array(*[score(s, c) for c in _CLASSES]) for s in range(len(settings))])
     return (texts.join(sums, "first_id", "left").join(F.broadcast(priors), "fold", "left")
-            .select(*texts.columns, F.array(*probabilities).alias("p")))
+            .select(*texts.columns, F.posexplode(scores).alias("setting", "score"))
+            .withColumn("p", F.array(*class_probabilities([F.col("score")[c] for c in _CLASSES]))).drop("score"))
 
 
 def _likeliest(p: Column) -> Column:
@@ -103,7 +105,7 @@ def setting_metrics(texts: DataFrame, settings: Sequence[Setting] = SETTINGS) ->
 
     The smallest cross-entropy wins, then the smaller vocabulary, then the smaller smoothing.
     """
-    scored = cross_validated(texts, settings).select("n", *_COUNTS, F.posexplode("p").alias("setting", "p"))
+    scored = cross_validated(texts, settings)
     hits = F.element_at(F.array(*_COUNTS), _likeliest(F.col("p")) + 1)
     loss = sum((-F.log(F.greatest(F.col("p")[c], F.lit(PROB_FLOOR))) * F.col(f"n{c}") for c in _CLASSES), F.lit(0.0))
     found = scored.groupBy("setting").agg(
@@ -119,9 +121,8 @@ def setting_metrics(texts: DataFrame, settings: Sequence[Setting] = SETTINGS) ->
 
 def suspect_labels(raw: DataFrame, texts: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Records whose label differs from what a model that never saw their text suggests."""
-    p = F.col("p")[0]
     suggested = (cross_validated(texts, [Setting()]).where(F.col("clean_text") != "")
-                 .select(F.sha2("clean_text", 256).alias("key"), p.alias("q"), _likeliest(p).alias("suggested_label")))
+                 .select(F.sha2("clean_text", 256).alias("key"), F.col("p").alias("q"), _likeliest(F.col("p")).alias("suggested_label")))
     records = raw.select("id", "label_raw", F.sha2(clean_text("original_text", stop_words), 256).alias("key"))
     return (records.join(suggested, "key").where(F.col("label_raw") != F.col("suggested_label"))
             .select("id", "label_raw", "suggested_label", F.element_at("q", F.col("label_raw") + 1).alias("p_label"),

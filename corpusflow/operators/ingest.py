@@ -19,6 +19,8 @@ from corpusflow.config import CLASS_NAMES, LABEL_COLUMN, REQUIRED_COLUMNS, TEXT_
 from corpusflow.functions.text import decode_label, null_if_marker, parse_label, strip_text
 from corpusflow.operators.ids import assign_dense_ids
 from corpusflow.session import broadcast_if_small
+from corpusflow.sources.csv_files import csv_scan
+from corpusflow.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
 
@@ -246,20 +248,43 @@ def load_labelled_csv(spark, path: str) -> DataFrame:
     counted; any other label that is not 0, 1 or 2 after truncation fails the
     whole load with "Unexpected label values".  Text is edge-stripped.
     """
-    from corpusflow.sources.csv_files import csv_scan
+    return _checked_csv(spark, path).select(TEXT_COLUMN, LABEL_COLUMN)
 
+
+def _checked_csv(spark, path: str) -> DataFrame:
+    """The valid records of ``load_labelled_csv`` with their place: ``__file`` and ``__row`` in it."""
     df = csv_scan(spark, path)
     require_columns(df.columns)
-    text = null_if_marker(TEXT_COLUMN)
-    label = null_if_marker(LABEL_COLUMN)
-    kept = df.filter(text.isNotNull() & label.isNotNull()).withColumn("__l", parse_label(LABEL_COLUMN))
-    bad = kept.filter(F.col("__l").isNull() | ~F.col("__l").isin(*CLASS_NAMES))
-    found = [r[0] for r in bad.select(LABEL_COLUMN).distinct().limit(20).collect()]
-    if found:
+    # A file with line breaks inside its fields is read by one task, so rows keep their order in it.
+    rows = df.select(null_if_marker(TEXT_COLUMN).alias(TEXT_COLUMN), F.col(LABEL_COLUMN).alias("__label"),
+                     parse_label(LABEL_COLUMN).alias(LABEL_COLUMN), F.col("_metadata.file_path").alias("__file"),
+                     F.monotonically_increasing_id().alias("__row"))
+    present = F.col(TEXT_COLUMN).isNotNull() & null_if_marker("__label").isNotNull()
+    known = F.coalesce(F.col(LABEL_COLUMN).isin(*CLASS_NAMES), F.lit(False))
+    counts = rows.agg(F.count(F.lit(1)).alias("read"), F.count_if(present).alias("kept"),
+                      F.count_if(present & ~known).alias("bad"),
+                      *[F.count_if(present & (F.col(LABEL_COLUMN) == k)).alias(f"class_{k}") for k in CLASS_NAMES]).first()
+    if counts.bad:
+        found = [r[0] for r in rows.where(present & ~known).select("__label").distinct().limit(20).collect()]
         raise ValidationError(f"Unexpected label values: {found}")
-    dropped = df.count() - kept.count()
-    log.info("dropped %s rows with null text or label", dropped)
-    return kept.select(strip_text(TEXT_COLUMN).alias(TEXT_COLUMN), F.col("__l").alias(LABEL_COLUMN))
+    log.info("rows read %s, dropped %s, kept %s; per class %s", counts["read"], counts["read"] - counts.kept, counts.kept,
+             {name: counts[f"class_{k}"] for k, name in CLASS_NAMES.items()})
+    return rows.where(present).select(strip_text(TEXT_COLUMN).alias(TEXT_COLUMN), LABEL_COLUMN, "__file", "__row")
+
+
+def load_csv_corpus(spark, path: str, raw_table: str, load_time: dt.datetime | None = None) -> DataFrame:
+    """Replace the raw table at ``raw_table`` by the records of one labelled CSV corpus.
+
+    ``path`` is a file or a folder of parts in order.  Nothing is written unless all records
+    pass (see ``load_labelled_csv``).  Ids are 1..n in file order, so a rerun gives the same table.
+    """
+    at = load_time or dt.datetime.now(dt.timezone.utc)
+    numbered = assign_dense_ids(_checked_csv(spark, path), ["__file", "__row"], id_col="id")
+    numbered.select("id", F.lit(path.rstrip("/").rsplit("/", 1)[-1]).alias("source_file"),
+                    F.col(TEXT_COLUMN).alias("original_text"), F.col(LABEL_COLUMN).alias("label_raw"),
+                    decode_label(LABEL_COLUMN, CLASS_NAMES).alias("label_name"),
+                    F.lit(at).cast("timestamp").alias("ingested_at")).write.mode("overwrite").parquet(raw_table)
+    return spark.read.schema(SCHEMAS["raw_records"]).parquet(raw_table)
 
 
 def drop_null_records(df: DataFrame, text: str = TEXT_COLUMN, label: str = LABEL_COLUMN

@@ -1,9 +1,10 @@
 """Command-line training entry point.
 
-    python -m corpusflow.plans.train_cli --tables <folder> --out <folder>
-        [--model bilstm|naive_bayes] [--epochs 10] [--batch-size 32] [--full-size]
+    python -m corpusflow.plans.train_cli --tables <folder> --out <folder> [--csv <file>]
+        [--model bilstm|naive_bayes] [--epochs 10] [--batch-size 32] [--compact]
 
-Validates the labelled corpus, splits it by class (seed 42), fits the
+Takes the stored records, or those of a labelled CSV file, which are loaded into a raw
+table under the output folder first.  Validates the labelled corpus, splits it by class (seed 42), fits the
 vocabulary on training rows and trains the chosen model: the recurrent
 network with early stopping, best-epoch checkpoints and learning-rate
 halving, or the naive Bayes default.  Prints the per-epoch history or the
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.operators import bilstm, text
 from corpusflow.operators.bilstm_net import NetConfig
+from corpusflow.operators.ingest import load_csv_corpus
 from corpusflow.plans import training
 from corpusflow.session import ensure_utc
 from corpusflow.sources.tables import load_stop_words, read_table
@@ -30,17 +32,20 @@ COMPACT = NetConfig(embed_dim=32, lstm1=32, lstm2=16, dense=32)
 def parse_args(argv: list[str]) -> argparse.Namespace:
     ap = argparse.ArgumentParser(description="Train a text classifier on the stored corpus.")
     ap.add_argument("--tables", required=True, help="folder holding raw_records and stop_words")
+    ap.add_argument("--csv", help="labelled CSV file to train on instead of the stored records")
     ap.add_argument("--out", required=True, help="folder for the model, checkpoints and history")
     ap.add_argument("--model", choices=["bilstm", "naive_bayes"], default="bilstm")
     ap.add_argument("--epochs", type=int, default=10)
     ap.add_argument("--batch-size", type=int, default=32)
-    ap.add_argument("--full-size", action="store_true", help="128/128/64/64 layers instead of the compact network")
+    ap.add_argument("--compact", action="store_true", help="32/32/16/32 layers instead of 128/128/64/64")
     return ap.parse_args(argv)
 
 
 def run(spark: SparkSession, args: argparse.Namespace):
     ensure_utc(spark)
-    raw, sw = read_table(spark, args.tables, "raw_records"), load_stop_words(spark, args.tables)
+    sw = load_stop_words(spark, args.tables)
+    raw = (load_csv_corpus(spark, args.csv, f"{args.out}/raw_records") if args.csv
+           else read_table(spark, args.tables, "raw_records"))
     if args.model == "naive_bayes":
         _, result = training.train_text_classifier(raw, sw, f"{args.out}/model")
     else:
@@ -49,7 +54,7 @@ def run(spark: SparkSession, args: argparse.Namespace):
         vocab = text.fit_vocabulary(split.filter(F.col("split") == "train"), sw)
         vocab.write.mode("overwrite").parquet(f"{args.out}/vocabulary")
         seqs = text.encode_and_pad(split, sw, vocab).join(split.select("id", "label_raw", "split"), "id").persist()
-        cfg = NetConfig() if args.full_size else COMPACT
+        cfg = COMPACT if args.compact else NetConfig()
         _, result = bilstm.train_bilstm(seqs.filter(F.col("split") == "train"),
                                         seqs.filter(F.col("split") == "validation"), cfg, args.out,
                                         epochs=args.epochs, batch_size=args.batch_size)

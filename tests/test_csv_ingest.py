@@ -7,7 +7,9 @@ import csv
 
 import pytest
 
-from corpusflow.operators.ingest import ValidationError, load_labelled_csv
+from corpusflow.operators.ingest import ValidationError, load_csv_corpus, load_labelled_csv
+from corpusflow.plans import train_cli
+from corpusflow.sources.csv_files import write_csv
 
 
 @pytest.fixture
@@ -49,3 +51,29 @@ def test_empty_corpus_and_absent_path(load, spark, tmp_path):
     assert load(["medical_abstract", "condition_label"]) == []
     with pytest.raises(FileNotFoundError):
         load_labelled_csv(spark, str(tmp_path / "nothing.csv"))
+
+
+def test_a_corpus_in_parts_replaces_the_raw_table_in_file_order(spark, tmp_path):
+    texts = [f"finding {i}\nline \\ two, \"quoted\" " for i in range(40)]
+    rows = spark.createDataFrame([(i, t, i % 3) for i, t in enumerate(texts)], "n int, medical_abstract string, condition_label int")
+    source, table = str(tmp_path / "notes.csv"), str(tmp_path / "raw")
+    write_csv(rows.repartitionByRange(4, "n").sortWithinPartitions("n").drop("n"), source)
+    for _ in range(2):
+        found = load_csv_corpus(spark, source, table).orderBy("id").collect()
+        assert [(r.id, r.original_text, r.label_raw) for r in found] == [(i + 1, t.strip(), i % 3) for i, t in enumerate(texts)]
+    assert {r.source_file for r in found} == {"notes.csv"}
+
+    bad = tmp_path / "bad.csv"
+    bad.write_text("medical_abstract,condition_label\nfine,1\nwrong,8\n")
+    with pytest.raises(ValidationError):
+        load_csv_corpus(spark, str(bad), table)
+    assert spark.read.parquet(table).count() == len(texts)
+
+
+def test_the_training_command_takes_a_csv_file(spark, tmp_path, small_dir):
+    source = tmp_path / "train.csv"
+    words = ["thyroid nodule", "colon polyp", "lung opacity"]
+    source.write_text("medical_abstract,condition_label\n" + "".join(f"{words[i % 3]} {i},{i % 3}\n" for i in range(60)))
+    args = train_cli.parse_args(["--tables", small_dir, "--out", str(tmp_path / "out"), "--csv", str(source), "--model", "naive_bayes"])
+    found = {r.split: r.rows for r in train_cli.run(spark, args).collect()}
+    assert sum(found.values()) == 60
