@@ -1,38 +1,35 @@
-"""Main text of web pages by wrapper induction over the pages of one host.
-
-A bounded number of different pages per host is parsed to DOM trees and aligned by simple
-tree matching.  Nodes whose text is the same in all of them are the host's template; slots
-that vary hold content.  Every page is then aligned with its host's template, and what the
-template holds is left out, as are elements that by tag, class or role are menus, headers,
-footers, sidebars, notices, adverts, forms, scripts, styles and reader comments.
-
-Cases: null and empty pages give an empty text; unclosed and misnested tags are repaired as
-browsers do; a host with fewer than three different pages has no template; pages without a
-host in their address share one group; repeated page ids are extracted row by row.
+"""Main text of web pages by wrapper induction over all pages of a host.
+
+Every page is parsed to a DOM tree and read as slots: the text of one element, found by the
+labels on the way to it.  For each host, path and text the different pages that agree are
+counted.  A text that most pages with its path share is the host's template and left out;
+slots that vary hold content.  Also left out are elements that by tag, class or role are
+menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments.
+
+Cases: null and empty pages give an empty text and count for no template; unclosed and misnested
+tags are repaired as browsers do; pages with the same long texts are copies of one article and count
+once, so that copies do not make an article look constant; a host with fewer than three different
+pages has no template; pages without a host in their address share one group; repeated page ids
+are extracted row by row.
 """
 
 from __future__ import annotations
 
-import itertools
-import json
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusflow.llm.common import read
+from corpusflow.llm.common import read, stored
 from corpusflow.session import ship_package
 
-# Pages of a host that its template is induced from, and the fewest that may show one.
-SAMPLE_PAGES, LEAST_PAGES = 24, 3
-# Siblings with one label that are aligned one by one.
-LONG_RUN = 6
+# A text is template if at least so many different pages, and this share of those with its path, have it.
+LEAST_PAGES, TEMPLATE_SHARE = 3, 0.5
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _BLOCKS = frozenset("address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form "
@@ -47,6 +44,7 @@ _ASIDE_WORDS = frozenset("ad ads advert advertisement banner breadcrumb breadcru
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
          "th": {"td", "th"}, "option": {"option"}, "body": {"head"}}
 _HOLDERS = frozenset("ul ol dl table select article section div body html".split())
+_NO_DIGITS = dict.fromkeys(map(ord, "0123456789"))
 
 
 class Node:
@@ -57,7 +55,8 @@ class Node:
     def __init__(self, tag: str, attributes: list[tuple[str, str | None]] = ()):
         named = {k: v or "" for k, v in attributes if k in ("class", "id", "role", "hidden")}
         words = set(re.split(r"[^a-z]+", " ".join(named.values()).lower()))
-        self.tag, self.label = tag, f"{tag}.{named.get('class', '')}"
+        # Numbers in class names tell pages apart, not layouts; so do all classes of the outermost elements.
+        self.tag, self.label = tag, tag if tag in ("html", "body") else tag + named.get("class", "").translate(_NO_DIGITS)
         self.aside = tag in _NOT_TEXT or "hidden" in named or tag not in ("html", "body", "article", "main") and (
             bool(words & _ASIDE_WORDS))
         self.parts: list[Node | str] = []
@@ -104,162 +103,133 @@ def parse(html: str | None) -> Node:
     return builder.root
 
 
-class Outline(NamedTuple):
-    """A node, or a run of like siblings, as the alignment sees it."""
+class Slot(NamedTuple):
+    """Text of one element; ``value`` hashes path and text.
 
-    label: str
-    text: int
-    children: list[Outline]
-    nodes: list[Node]
+    ``words`` starts with a line feed where a block starts, and keeps a space at its ends.
+    """
 
+    path: int
+    value: int
+    words: str
+    marked: bool
 
-def _texts(node: Node) -> Iterator[str]:
-    todo: list[Node | str] = [node]
-    while todo:
-        part = todo.pop()
-        if isinstance(part, str):
-            yield part
-        elif part.tag not in ("script", "style"):
-            todo += reversed(part.parts)
-
-
-def outline(nodes: list[Node], depth: int = 40) -> Outline:
-    """Long runs of siblings with one label count as one slot, so lists align at once."""
-    words = " ".join(" ".join(t for n in nodes for t in _texts(n)).split())
-    children: list[list[Node]] = []
-    if len(nodes) == 1 and depth:
-        elements = [p for p in nodes[0].parts if isinstance(p, Node)]
-        for _, like in itertools.groupby(elements, lambda n: n.label):
-            run = list(like)
-            children += [run] if len(run) > LONG_RUN else [[n] for n in run]
-    return Outline(nodes[0].label, xxhash.xxh32_intdigest(words.encode("utf-8", "surrogatepass")) if words else 0,
-                   [outline(c, depth - 1) for c in children], nodes)
-
-
-def align(a: Outline, b: Outline) -> tuple[int, list[tuple[Outline, Outline]]]:
-    """Simple tree matching: the most node pairs that keep labels, parents and order."""
-    if a.label != b.label:
-        return 0, []
-    width = len(b.children) + 1
-    best: list[tuple[int, list]] = [(0, [])] * width
-    for x in a.children:
-        row = [(0, [])]
-        for k, y in enumerate(b.children, 1):
-            size, pairs = align(x, y)
-            joined = (best[k - 1][0] + size, best[k - 1][1] + pairs) if size else (0, [])
-            row.append(max(joined, best[k], row[k - 1], key=lambda r: r[0]))
-        best = row
-    return best[-1][0] + 1, [(a, b), *best[-1][1]]
-
-
-def _longest_part(page: Node) -> str:
-    return max(_texts(page), key=len, default="")
-
-
-def induce(pages: list[str]) -> str:
-    """The template that pages of one host share, as JSON: label, hash of a constant text, children.
-
-    Pages with the same longest text are copies of one article and count once, so that
-    copies do not make an article look constant.
+
+def _hash(text: str, seed: int = 0) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass"), seed)
+
+
+def slots(html: str | None) -> list[Slot]:
+    """The texts of a page in page order, without elements that are asides by their marks.
+
+    An element with text of its own is one slot together with the inline elements in its
+    sentences; in other elements each child is a slot.  ``marked``: inside <article> or <main>.
     """
-    trees = list({_longest_part(t): t for t in map(parse, pages)}.values())
-    if len(trees) < LEAST_PAGES:
-        return "[]"
-    first, *others = (outline([t]) for t in trees)
-    same: dict[int, int] = {}
-    for other in others:
-        for a, b in align(first, other)[1]:
-            same[id(a)] = same.get(id(a), 0) + (a.text == b.text != 0)
-
-    def written(node: Outline) -> list:
-        constant = same.get(id(node), 0) == len(others)
-        return [node.label, node.text if constant else 0, [] if constant else [written(c) for c in node.children]]
-
-    return json.dumps(written(first), separators=(",", ":"))
-
-
-def _template(written: str | None) -> Outline | None:
-    def built(node: list) -> Outline:
-        return Outline(node[0], node[1], [built(c) for c in node[2]], [])
-
-    found = json.loads(written or "[]")
-    return built(found) if found else None
-
-
-def main_text(html: str | None, template: Outline | None = None) -> str:
-    """The article of a page: one line per block, white space within a block as one space."""
-    page = parse(html)
-    left_out: set[int] = set()
-    if template is not None:
-        for known, found in align(template, outline([page]))[1]:
-            if known.text and known.text == found.text:
-                left_out.update(id(n) for n in found.nodes)
-    articles: list[Node] = []
-    todo = [page]
+    found: list[tuple[Node, int, bool, bool, list[str]]] = []
+    new_line = True
+    todo: list[tuple[Node | str | None, int, Node | None, int, bool]] = [(parse(html), 0, None, 0, False)]
     while todo:
-        node = todo.pop()
-        if node.tag in ("article", "main") and not node.aside:
-            articles.append(node)
-        elif not node.aside:
-            todo += [p for p in reversed(node.parts) if isinstance(p, Node)]
-    blocks: list[str] = []
-    line: list[str] = []
-
-    def end_block() -> None:
-        words = " ".join("".join(line).split())
-        if words:
-            blocks.append(words)
-        line.clear()
-
-    for top in articles or [page]:
-        walk: list[Node | str | None] = [top]
-        while walk:
-            part = walk.pop()
-            if part is None:
-                end_block()
-            elif isinstance(part, str):
-                line.append(part)
-            elif part.tag == "br":
-                line.append(" ")
-            elif not part.aside and id(part) not in left_out and (part.tag != "header" or articles):
-                if part.tag in _BLOCKS:
-                    end_block()
-                    walk.append(None)
-                walk += reversed(part.parts)
-        end_block()
-    return "\n".join(blocks)
+        part, path, owner, owner_path, marked = todo.pop()
+        if part is None:
+            new_line = True
+        elif isinstance(part, str):
+            blank = not part or part.isspace()
+            if not new_line and (blank or found[-1][0] is owner):
+                found[-1][4].append(part)
+            elif not blank:
+                found.append((owner, owner_path, new_line, marked, [part]))
+                new_line = False
+        elif part.tag == "br":
+            todo.append((" ", path, owner, owner_path, marked))
+        elif not part.aside and (part.tag != "header" or marked):
+            path = _hash(part.label, path)
+            marked = marked or part.tag in ("article", "main")
+            if part.tag in _BLOCKS:
+                new_line, owner = True, None
+                todo.append((None, 0, None, 0, False))
+            if owner is None and any(isinstance(p, str) and p and not p.isspace() for p in part.parts):
+                owner, owner_path = part, path
+            todo += [(p, path, owner, owner_path, marked) for p in reversed(part.parts)]
+    result = []
+    for _, path, starts, marked, parts in found:
+        text = "".join(parts)
+        words = " ".join(text.split())
+        before = "\n" if starts else " " if text[0].isspace() else ""
+        result.append(Slot(path, _hash(words, path), before + words + (" " if text[-1].isspace() else ""), marked))
+    return result
+
+
+def _article(page: list[Slot]) -> int:
+    """Equal for copies: a hash of the texts that are at least half as long as the longest."""
+    texts = [s.words.strip() for s in page]
+    longest = max(map(len, texts), default=0)
+    return _hash("\n".join(t for t in texts if 2 * len(t) >= longest))
+
+
+def _parsed(pages: DataFrame) -> DataFrame:
+    """``page_id, url, host, article, slots``; copies have one ``article``."""
+    ship_package(pages.sparkSession)
+    signed = lambda h: h - (1 << 63)
+    slot = pa.struct([("path", pa.int64()), ("value", pa.int64()), ("words", pa.string()), ("marked", pa.bool_())])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [slots(html) for html in batch["html"].to_pylist()]
+            article = [signed(_article(page)) for page in found]
+            flat = [s for page in found for s in page]
+            ends = [0]
+            for page in found:
+                ends.append(ends[-1] + len(page))
+            columns = [pa.array([signed(s.path) for s in flat], pa.int64()),
+                       pa.array([signed(s.value) for s in flat], pa.int64()),
+                       pa.array([s.words for s in flat], pa.string()), pa.array([s.marked for s in flat], pa.bool_())]
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                             pa.StructArray.from_arrays(columns, fields=list(slot)))
+            yield pa.RecordBatch.from_arrays(
+                [batch["page_id"], batch["url"], batch["host"], pa.array(article, pa.int64()), lists],
+                ["page_id", "url", "host", "article", "slots"])
 
-def extract(pages: DataFrame) -> DataFrame:
-    """``pages(page_id, url, html)`` with the column ``text`` in place of ``html``."""
-    ship_package(pages.sparkSession)
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
-    pages = pages.select("page_id", "url", "html", host.alias("host"), F.xxhash64("html").alias("page"))
-    order = F.row_number().over(Window.partitionBy("host").orderBy("page"))
-    chosen = (pages.select("host", "page").distinct().withColumn("n", order)
-              .where(F.col("n") <= SAMPLE_PAGES).select("host", "page"))
-    sampled = pages.join(chosen, ["host", "page"]).select("host", "page", "html").dropDuplicates(["host", "page"])
+    return stored(pages.select("page_id", "url", F.xxhash64(host).alias("host"), "html").mapInArrow(
+        run, f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, host long, article long, "
+             "slots array<struct<path:bigint,value:bigint,words:string,marked:boolean>>"), "page_slots")
 
-    def learned(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": group["host"].iloc[:1], "template": [induce(list(group.sort_values("page")["html"]))]})
 
-    templates = sampled.groupBy("host").applyInPandas(learned, "host string, template string")
+def induce(parsed: DataFrame) -> DataFrame:
+    """``host, template``: the values of the slots that are the same in most pages of a host.
 
-    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str | None, Outline | None] = {}
-        for batch in batches:
-            found = []
-            for html, written in zip(batch["html"].to_pylist(), batch["template"].to_pylist()):
-                if written not in known:
-                    if len(known) > 1000:
-                        known.clear()
-                    known[written] = _template(written)
-                found.append(main_text(html, known[written]))
-            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(found, pa.string())],
-                                             ["page_id", "url", "text"])
-
-    return pages.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
-        texts, f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string")
+    Hosts with fewer than ``LEAST_PAGES`` different pages are missing.
+    """
+    # Rows without a value count the pages with a path; rows without a path those of the host.
+    seen = lambda path, value: F.struct(path.cast("long").alias("path"), value.cast("long").alias("value"))
+    none = F.lit(None)
+    rows = parsed.where(F.size("slots") > 0).select("host", "article", F.explode(F.array_distinct(F.concat(
+        F.transform("slots", lambda s: seen(s["path"], s["value"])), F.transform("slots", lambda s: seen(s["path"], none)),
+        F.array(seen(none, none))))).alias("s"))
+    counted = stored(rows.select("host", "s.path", "s.value", "article").distinct()
+                     .groupBy("host", "path", "value").agg(F.count("*").alias("n"))
+                     .where(F.col("n") >= LEAST_PAGES), "page_slot_counts")
+    with_path = counted.where("path is not null and value is null").select("host", "path", F.col("n").alias("pages"))
+    constant = (counted.where("value is not null").join(with_path, ["host", "path"])
+                .where(F.col("n") >= TEMPLATE_SHARE * F.col("pages")).select("host", "value"))
+    hosts = counted.where("path is null").select("host", F.lit(None).cast("long").alias("value"))
+    return stored(constant.union(hosts).groupBy("host").agg(F.collect_set("value").alias("template")), "page_templates")
+
+
+def _joined(slots_left: Column) -> Column:
+    """One line per block, white space within a block as one space."""
+    lines = F.regexp_replace(F.array_join(slots_left, ""), " *\n[\n ]*", "\n")
+    return F.btrim(F.regexp_replace(lines, "  +", " "), F.lit(" \n"))
+
+
+def extract(pages: DataFrame) -> DataFrame:
+    """``pages(page_id, url, html)`` with the column ``text`` in place of ``html``."""
+    parsed = _parsed(pages)
+    content = F.when(F.exists("slots", lambda s: s["marked"]), F.filter("slots", lambda s: s["marked"])).otherwise(F.col("slots"))
+    known = F.coalesce("template", F.array().cast("array<bigint>"))
+    left = F.transform(content, lambda s: F.when(F.array_contains(known, s["value"]), F.when(
+        s["words"].startswith("\n"), "\n").otherwise(" ")).otherwise(s["words"]))
+    return parsed.join(induce(parsed), "host", "left").select("page_id", "url", _joined(left).alias("text"))
 
 
 def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
