@@ -223,9 +223,15 @@ def _joined(slots_left: Column) -> Column:
 
 
 def extract(pages: DataFrame) -> DataFrame:
-    """``pages(page_id, url, html)`` with the column ``text`` in place of ``html``."""
+    """``pages(page_id, url, html)`` with the column ``text`` in place of ``html``.
+
+    Where a host has no template to tell content by, only <article> and <main> are read,
+    if they hold at least half of the page's text.
+    """
     parsed = _parsed(pages)
-    content = F.when(F.exists("slots", lambda s: s["marked"]), F.filter("slots", lambda s: s["marked"])).otherwise(F.col("slots"))
+    marked = F.filter("slots", lambda s: s["marked"])
+    size = lambda part: F.aggregate(part, F.lit(0), lambda n, s: n + F.length(s["words"]))
+    content = F.when(F.col("template").isNull() & (2 * size(marked) >= size(F.col("slots"))), marked).otherwise(F.col("slots"))
     known = F.coalesce("template", F.array().cast("array<bigint>"))
     left = F.transform(content, lambda s: F.when(F.array_contains(known, s["value"]), F.when(
         s["words"].startswith("\n"), "\n").otherwise(" ")).otherwise(s["words"]))
