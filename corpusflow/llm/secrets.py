@@ -2,12 +2,12 @@
 
 Assignments to secret-like names, access key ids and long hexadecimal strings are always
 reported.  Other random-looking strings are only candidates: their values are counted over
-the whole corpus by distinct owner and by distinct document.  A value that several owners
-hold is a widely copied example; one that a single owner holds is a live-looking credential
-and is reported too, as kind ``key``.
+the whole corpus by distinct owner and by distinct document.  A value that many owners or many
+documents hold is a widely copied example; any other is a live-looking credential and is
+reported too, as kind ``key``.
 
-Cases: null texts count as empty; a null owner is an owner of its own; repeated rows count
-as one more document of their owner.
+Cases: null texts count as empty; a null owner is an owner of its own; copies of a document
+count once, for one of their owners.
 """
 
 from __future__ import annotations
@@ -40,6 +40,9 @@ _HEX_MAP = bytes(49 if chr(b) in "0123456789abcdef" else 48 for b in range(256))
 _RUN_MAP = bytes(49 if b < 128 and (chr(b).isalnum() or chr(b) in "+/_=-") else 48 for b in range(256))
 # Bits per character from which a string with letters and digits looks random.
 MIN_ENTROPY = 3.5
+# From so many owners, or so many different documents, a value is a widely copied example.  A live
+# key may well be in dozens of its owner's documents and be quoted by a few others.
+WIDE_OWNERS, WIDE_DOCUMENTS = 10, 100
 
 
 class Span(NamedTuple):
@@ -84,7 +87,10 @@ def find_spans(text: str | None) -> list[Span]:
 
 
 def _scan(docs: DataFrame, owner: str) -> DataFrame:
-    """``doc_id, row, owner, spans`` for every document; ``row`` tells repeated ids apart."""
+    """``doc_id, row, owner, document, spans`` for every document.
+
+    ``row`` tells repeated ids apart; ``document`` is a hash of the text, equal for copies.
+    """
     ship_package(docs.sparkSession)
     span = pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("value", pa.int64())])
 
@@ -92,20 +98,23 @@ def _scan(docs: DataFrame, owner: str) -> DataFrame:
         for batch in batches:
             spans = [[s._asdict() for s in find_spans(t)] for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["row"], batch["owner"], pa.array(spans, pa.list_(span))],
-                ["doc_id", "row", "owner", "spans"])
+                [batch["doc_id"], batch["row"], batch["owner"], batch["document"], pa.array(spans, pa.list_(span))],
+                ["doc_id", "row", "owner", "document", "spans"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.monotonically_increasing_id().alias("row"),
-                       F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"), "text")
+                       F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
+                       F.xxhash64("text").alias("document"), "text")
     return stored(rows.mapInArrow(
-        run, "doc_id long, row long, owner string, spans array<struct<kind:int,start:int,end:int,value:bigint>>"),
-        "secret_spans")
+        run, "doc_id long, row long, owner string, document long, "
+             "spans array<struct<kind:int,start:int,end:int,value:bigint>>"), "secret_spans")
 
 
 def ownership(scanned: DataFrame) -> DataFrame:
-    """``value, owners, documents``: who holds each found value, counted over the corpus."""
-    held = scanned.select("owner", F.explode(F.array_distinct(F.transform("spans", lambda s: s["value"]))).alias("value"))
-    return (held.groupBy("value", "owner").agg(F.count("*").alias("n"))
+    """``value, owners, documents``: who holds each found value, counted over the corpus without copies."""
+    held = scanned.select("owner", "document",
+                          F.explode(F.array_distinct(F.transform("spans", lambda s: s["value"]))).alias("value"))
+    return (held.groupBy("value", "document").agg(F.min("owner").alias("owner"))
+            .groupBy("value", "owner").agg(F.count("*").alias("n"))
             .groupBy("value").agg(F.count("*").alias("owners"), F.sum("n").alias("documents")))
 
 
@@ -113,12 +122,13 @@ def find_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
     """``docs(doc_id, text, <owner>)`` as ``doc_id``, ``spans`` and ``n_live``.
 
     ``spans``: the certain spans and the live-looking candidates, by start and kind;
-    ``n_live``: how many of all of them have a value that only one owner holds.
+    ``n_live``: how many of all of them have a value that is not widely copied.
     """
     scanned = _scan(docs, owner)
-    single = ownership(scanned).where(F.col("owners") == 1).select("value")
+    wide = ownership(scanned).where(
+        (F.col("owners") >= WIDE_OWNERS) | (F.col("documents") >= WIDE_DOCUMENTS)).select("value")
     live = (scanned.select("row", F.explode("spans").alias("span")).withColumn("value", F.col("span.value"))
-            .join(single, "value").groupBy("row").agg(F.collect_list("span").alias("live")))
+            .join(wide, "value", "left_anti").groupBy("row").agg(F.collect_list("span").alias("live")))
     live_spans = F.coalesce("live", F.array().cast("array<struct<kind:int,start:int,end:int,value:bigint>>"))
     certain = F.filter("spans", lambda s: s["kind"] < 3)
     keys = F.filter(live_spans, lambda s: s["kind"] == 3)
