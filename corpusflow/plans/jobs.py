@@ -468,12 +468,6 @@ def daily_classification_run_job(spark, tables_dir):
         new_output_dir(spark, "daily"), JOB_RUN_ID, JOB_NAME, "local", lambda: JOB_CLOCK)
 
 
-# Layer sizes of the registered recurrent-network jobs: a compact network so a
-# CPU cluster trains it in minutes; NetConfig() gives the full-size layers.
-COMPACT_NET = NetConfig(vocab_size=20_000, embed_dim=32, lstm1=32, lstm2=16, dense=32)
-BILSTM_EPOCHS = 5
-
-
 def _sequence_splits(spark, tables_dir):
     raw, sw = _t(spark, tables_dir, "raw_records"), _sw(spark, tables_dir)
     split = training.split_corpus(raw)
@@ -483,13 +477,12 @@ def _sequence_splits(spark, tables_dir):
 
 
 def train_bilstm_classifier_job(spark, tables_dir):
-    """Train the recurrent classifier on the training split with validation-driven
+    """Train the full-size recurrent classifier on the training split with validation-driven
     early stopping and learning-rate halving; returns the per-epoch history."""
     seqs = _sequence_splits(spark, tables_dir)
     out = new_output_dir(spark, "bilstm")
     _, history = bilstm.train_bilstm(seqs.filter(F.col("split") == "train"),
-                                     seqs.filter(F.col("split") == "validation"), COMPACT_NET, out,
-                                     epochs=BILSTM_EPOCHS)
+                                     seqs.filter(F.col("split") == "validation"), NetConfig(), out)
     return history
 
 

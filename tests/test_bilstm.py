@@ -86,3 +86,20 @@ def test_distributed_training_learns_and_reloads(spark):
     b = {r.id: r.p for r in bilstm.score_bilstm(df.repartition(5), loaded, cfg2).collect()}
     assert all(np.allclose(a[k], b[k], atol=1e-6) for k in a)
     assert all(abs(sum(v) - 1) < 1e-9 for v in a.values())
+
+
+def test_training_does_not_depend_on_the_cluster(spark, monkeypatch):
+    cfg = NetConfig(vocab_size=7, embed_dim=4, lstm1=4, lstm2=2, dense=4)
+    df = made_up_sequences(spark, n=96)
+    monkeypatch.setattr(bilstm, "MIN_LOCAL_STEPS", 2)
+    train = lambda rows: from_bytes(bilstm.train_bilstm(rows, df, cfg, tempfile.mkdtemp(prefix="net-"), epochs=1,
+                                                        batch_size=8)[0])
+    a, b = train(df.coalesce(1)), train(df.repartition(7))
+    assert all(np.array_equal(a[k], b[k]) for k in a)
+
+
+def test_the_job_trains_the_full_size_network(spark, small_dir, monkeypatch):
+    asked = []
+    monkeypatch.setattr(bilstm, "train_bilstm", lambda train, val, cfg, out, **more: asked.append((cfg, more)) or (b"", train))
+    jobs.train_bilstm_classifier_job(spark, small_dir)
+    assert asked == [(NetConfig(), {})]
