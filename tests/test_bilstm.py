@@ -1,6 +1,7 @@
 """The recurrent network: exact gradients, learning, and save/reload in Spark."""
 
 import tempfile
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -15,27 +16,69 @@ TINY = NetConfig(vocab_size=7, embed_dim=3, lstm1=2, lstm2=2, dense=3, classes=3
                  input_dropout=0.0, lstm_output_dropout=0.0, dense_dropout=0.0)
 
 
-def test_gradients_match_finite_differences():
-    p = init_params(TINY, 1)
-    ids = np.array([[0, 1, 2, 3], [4, 5, 6, 0]])
-    y = np.array([0, 2])
-    _, _, g = loss_and_grads(p, ids, y, TINY)
+@pytest.mark.parametrize("masked", [True, False])
+def test_gradients_match_finite_differences(masked):
+    cfg = replace(TINY, masked=masked)
+    p = init_params(cfg, 1)
+    ids = np.array([[0, 1, 2, 3], [4, 5, 6, 0], [0, 0, 0, 2]])
+    y = np.array([0, 2, 1])
+    _, _, g = loss_and_grads(p, ids, y, cfg)
     for k in p:
         for idx in list(np.ndindex(p[k].shape))[:6]:
             old = p[k][idx]
             p[k][idx] = old + 1e-6
-            lp = loss_and_grads(p, ids, y, TINY)[0]
+            lp = loss_and_grads(p, ids, y, cfg)[0]
             p[k][idx] = old - 1e-6
-            lm = loss_and_grads(p, ids, y, TINY)[0]
+            lm = loss_and_grads(p, ids, y, cfg)[0]
             p[k][idx] = old
             assert abs((lp - lm) / 2e-6 - g[k][idx]) < 1e-7, k
 
 
-def test_padding_steps_change_the_state():
-    p = init_params(TINY, 3)
-    a = forward(p, np.array([[0, 0, 1, 2]]), TINY)[0]
-    b = forward(p, np.array([[0, 1, 2]]), TINY)[0]
-    assert not np.allclose(a, b)
+@pytest.mark.parametrize("masked", [True, False])
+def test_only_unmasked_networks_read_padding(masked):
+    cfg, p = replace(TINY, masked=masked), init_params(TINY, 3)
+    a = forward(p, np.array([[0, 0, 1, 2]]), cfg)[0]
+    b = forward(p, np.array([[0, 1, 2]]), cfg)[0]
+    assert np.allclose(a, b) == masked
+    wide = forward(p, np.array([[0, 0, 0, 1, 2], [1, 2, 3, 4, 5], [0, 0, 0, 0, 0]]), cfg)[0]
+    assert np.allclose(wide[0], a[0]) == masked
+
+
+def step_by_step(p, ids, cfg):
+    """Class probabilities of one sequence, one unit of time after the other."""
+    sig = lambda x: 1 / (1 + np.exp(-x))
+
+    def lstm(xs, name, units):
+        h, c, out = np.zeros(units), np.zeros(units), []
+        for x in xs:
+            i, f, g, o = np.split(x @ p[f"{name}_W"] + h @ p[f"{name}_U"] + p[f"{name}_b"], 4)
+            c = sig(f) * c + sig(i) * np.tanh(g)
+            h = sig(o) * np.tanh(c)
+            out.append(h)
+        return out
+
+    xs = [p["emb"][i] for i in ids if i or not cfg.masked]
+    there, back = lstm(xs, "l1f", cfg.lstm1), lstm(xs[::-1], "l1b", cfg.lstm1)[::-1]
+    xs = [np.concatenate(pair) for pair in zip(there, back)]
+    last = np.concatenate([lstm(xs, "l2f", cfg.lstm2)[-1], lstm(xs[::-1], "l2b", cfg.lstm2)[-1]])
+    z = np.maximum(last @ p["d1_W"] + p["d1_b"], 0) @ p["d2_W"] + p["d2_b"]
+    return np.exp(z) / np.exp(z).sum()
+
+
+@pytest.mark.parametrize("masked", [True, False])
+def test_probabilities_match_a_plain_forward_pass(masked):
+    cfg, p = replace(TINY, masked=masked), init_params(TINY, 8)
+    ids = np.array([[0, 0, 5, 2, 6], [1, 4, 3, 3, 2]])
+    assert np.allclose(forward(p, ids, cfg)[0], [step_by_step(p, row, cfg) for row in ids])
+
+
+def test_weights_are_averaged_as_a_tree(spark, monkeypatch):
+    monkeypatch.setattr(bilstm, "FAN_IN", 2)
+    rows = [(c, part, part + 1, 1.0, 1, [float(part), float(c)]) for c in range(3) for part in range(5)]
+    chunks = spark.createDataFrame(rows, "chunk int, part int, n long, loss_sum double, correct long, values array<float>")
+    found = sorted(bilstm.tree_means(chunks, 5).collect())
+    assert [(r.chunk, r.n, r.loss_sum) for r in found] == [(0, 15, 5.0), (1, 15, 5.0), (2, 15, 5.0)]
+    assert np.allclose([r["values"] for r in found], [[40 / 15, c] for c in range(3)])
 
 
 def test_network_stored_as_matrix_rows_loads_unchanged(spark):
@@ -88,16 +131,38 @@ def test_distributed_training_learns_and_reloads(spark):
     assert all(abs(sum(v) - 1) < 1e-9 for v in a.values())
 
 
-def test_training_does_not_depend_on_the_cluster(spark, monkeypatch):
+def test_training_does_not_depend_on_the_cluster(spark):
     cfg = NetConfig(vocab_size=7, embed_dim=4, lstm1=4, lstm2=2, dense=4)
     df = made_up_sequences(spark, n=96)
-    monkeypatch.setattr(bilstm, "MIN_LOCAL_STEPS", 2)
     train = lambda rows: from_bytes(bilstm.train_bilstm(rows, df, cfg, tempfile.mkdtemp(prefix="net-"), epochs=1,
                                                         batch_size=8)[0])
     a, b = train(df.coalesce(1)), train(df.repartition(7))
     assert all(np.array_equal(a[k], b[k]) for k in a)
 
 
+def test_a_stopped_training_goes_on_to_the_same_result(spark, monkeypatch):
+    cfg = NetConfig(vocab_size=7, embed_dim=4, lstm1=4, lstm2=2, dense=4)
+    df = made_up_sequences(spark, n=96)
+    train = lambda out: bilstm.train_bilstm(df, df, cfg, out, epochs=4, batch_size=8, lr=0.01)
+    whole, history = train(tempfile.mkdtemp(prefix="net-"))
+    out, evaluate, calls = tempfile.mkdtemp(prefix="net-"), bilstm.evaluate_bilstm, []
+
+    def stops_in_epoch_three(*args):
+        calls.append(args)
+        if len(calls) == 3:
+            raise RuntimeError("stopped")
+        return evaluate(*args)
+
+    monkeypatch.setattr(bilstm, "evaluate_bilstm", stops_in_epoch_three)
+    with pytest.raises(RuntimeError, match="stopped"):
+        train(out)
+    again, rest = train(out)
+    assert len(calls) == 3 + 2
+    assert rest.collect() == history.collect()
+    a, b = from_bytes(whole), from_bytes(again)
+    assert all(np.array_equal(a[k], b[k]) for k in a)
+
+
 def test_the_job_trains_the_full_size_network(spark, small_dir, monkeypatch):
     asked = []
     monkeypatch.setattr(bilstm, "train_bilstm", lambda train, val, cfg, out, **more: asked.append((cfg, more)) or (b"", train))
