@@ -19,7 +19,7 @@ from corpusflow.config import CLASS_NAMES, LABEL_COLUMN, REQUIRED_COLUMNS, TEXT_
 from corpusflow.functions.text import decode_label, null_if_marker, parse_label, strip_text
 from corpusflow.operators.ids import assign_dense_ids
 from corpusflow.session import broadcast_if_small
-from corpusflow.sources.csv_files import csv_scan
+from corpusflow.sources.csv_files import PLACE, csv_scan
 from corpusflow.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -252,13 +252,11 @@ def load_labelled_csv(spark, path: str) -> DataFrame:
 
 
 def _checked_csv(spark, path: str) -> DataFrame:
-    """The valid records of ``load_labelled_csv`` with their place: ``__file`` and ``__row`` in it."""
+    """The valid records of ``load_labelled_csv`` with their place in the files."""
     df = csv_scan(spark, path)
-    require_columns(df.columns)
-    # A file with line breaks inside its fields is read by one task, so rows keep their order in it.
+    require_columns([c for c in df.columns if c not in PLACE])
     rows = df.select(null_if_marker(TEXT_COLUMN).alias(TEXT_COLUMN), F.col(LABEL_COLUMN).alias("__label"),
-                     parse_label(LABEL_COLUMN).alias(LABEL_COLUMN), F.col("_metadata.file_path").alias("__file"),
-                     F.monotonically_increasing_id().alias("__row"))
+                     parse_label(LABEL_COLUMN).alias(LABEL_COLUMN), *PLACE)
     present = F.col(TEXT_COLUMN).isNotNull() & null_if_marker("__label").isNotNull()
     known = F.coalesce(F.col(LABEL_COLUMN).isin(*CLASS_NAMES), F.lit(False))
     counts = rows.agg(F.count(F.lit(1)).alias("read"), F.count_if(present).alias("kept"),
@@ -269,7 +267,7 @@ def _checked_csv(spark, path: str) -> DataFrame:
         raise ValidationError(f"Unexpected label values: {found}")
     log.info("rows read %s, dropped %s, kept %s; per class %s", counts["read"], counts["read"] - counts.kept, counts.kept,
              {name: counts[f"class_{k}"] for k, name in CLASS_NAMES.items()})
-    return rows.where(present).select(strip_text(TEXT_COLUMN).alias(TEXT_COLUMN), LABEL_COLUMN, "__file", "__row")
+    return rows.where(present).select(strip_text(TEXT_COLUMN).alias(TEXT_COLUMN), LABEL_COLUMN, *PLACE)
 
 
 def load_csv_corpus(spark, path: str, raw_table: str, load_time: dt.datetime | None = None) -> DataFrame:
@@ -279,7 +277,7 @@ def load_csv_corpus(spark, path: str, raw_table: str, load_time: dt.datetime | N
     pass (see ``load_labelled_csv``).  Ids are 1..n in file order, so a rerun gives the same table.
     """
     at = load_time or dt.datetime.now(dt.timezone.utc)
-    numbered = assign_dense_ids(_checked_csv(spark, path), ["__file", "__row"], id_col="id")
+    numbered = assign_dense_ids(_checked_csv(spark, path), PLACE, id_col="id")
     numbered.select("id", F.lit(path.rstrip("/").rsplit("/", 1)[-1]).alias("source_file"),
                     F.col(TEXT_COLUMN).alias("original_text"), F.col(LABEL_COLUMN).alias("label_raw"),
                     decode_label(LABEL_COLUMN, CLASS_NAMES).alias("label_name"),

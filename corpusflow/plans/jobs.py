@@ -1,7 +1,8 @@
 """Runnable jobs: each reads the stored tables under one folder and returns a
 DataFrame.  They bind operators to table names, fixed run parameters and
-the shared output folder (``spark.checkpoint.dir``), and are what a
-scheduler or a notebook calls.
+their output place, and are what a scheduler or a notebook calls.  Jobs that write
+take the place as ``out``; by default it is a folder of the job's own below
+``spark.checkpoint.dir``, the same for every run over the same tables.
 
 Every job reads whole tables; nothing is sampled or capped except where a
 top-k is the report itself.
@@ -20,11 +21,12 @@ from corpusflow.operators import classify, corpus, ingest, naive_bayes, predicti
 from corpusflow.operators import bilstm, cross_validation, near_duplicates, sampling, text, training_history, vocabulary_drift
 from corpusflow.operators.bilstm_net import NetConfig
 from corpusflow.operators.logistic import fit_logistic_regression, logistic_request_scores
-from corpusflow.plans import daily_run, store, training
-from corpusflow.session import new_output_dir, spread
+from corpusflow.plans import daily_run, store, training, withdrawal
+from corpusflow.session import job_dir, spread
 from corpusflow.sources.csv_files import read_csv, write_csv
 from corpusflow.sources.model_store import load_model
 from corpusflow.sources.tables import PREDICTION_COLUMNS, SCHEMAS, load_stop_words, read_table
+from corpusflow.sources.versions import read_version, replace_table, replace_tables, version_path
 
 log = logging.getLogger(__name__)
 UTC = dt.timezone.utc
@@ -39,6 +41,8 @@ JOB_RUN_ID = "scheduled__2025-01-15T06:00:00+00:00"
 JOB_NAME = "clinical_text_daily"
 # Run that holds the records scored after all others.
 NEW_RECORDS_RUN_ID = "manual__2025-01-15T00:00:00+00:00"
+# Delivered file that the withdrawal job takes back.
+WITHDRAWN_FILE = "archive/bulk_import_2024-01-02.csv"
 
 
 # Tables whose rows carry text that is cleaned, tokenised or scored per row.
@@ -72,27 +76,27 @@ def late_file_arrivals_job(spark, tables_dir):
     return ingest.late_file_arrivals(_t(spark, tables_dir, "abstract_rows"))
 
 
-def ingest_abstract_files_job(spark, tables_dir):
-    """Load accepted files into a fresh raw table; quarantine rejected files."""
+def ingest_abstract_files_job(spark, tables_dir, out=None):
+    """Replace the raw table by the records of accepted files, and the quarantine by the rejected files."""
     rows = _t(spark, tables_dir, "abstract_rows")
-    out = new_output_dir(spark, "ingest")
+    out = out or job_dir(spark, tables_dir, "ingest_abstract_files")
     judged = ingest.judged_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
     report = ingest.ingest_file_report(rows, judged).persist(StorageLevel.MEMORY_AND_DISK)
-    report.filter(F.col("status") != "accepted").write.mode("overwrite").parquet(f"{out}/quarantine")
     dropped = report.agg(F.sum("rows_dropped")).first()[0]
     log.info("rows dropped for null text or label: %s", dropped)
     raw = ingest.ingest_abstract_files(rows, JOB_CLOCK, report, judged)
-    raw.write.mode("overwrite").parquet(f"{out}/raw_records")
-    return spark.read.schema(SCHEMAS["raw_records"]).parquet(f"{out}/raw_records")
+    replace_tables(spark, out, {"quarantine": report.filter(F.col("status") != "accepted"), "raw_records": raw})
+    report.unpersist()
+    judged.unpersist()
+    return read_version(spark, out, "raw_records", SCHEMAS["raw_records"])
 
 
 # --- text ---
 
-def clean_raw_records_job(spark, tables_dir):
+def clean_raw_records_job(spark, tables_dir, out=None):
     raw, sw = _t(spark, tables_dir, "raw_records"), _sw(spark, tables_dir)
-    out = new_output_dir(spark, "processed")
-    text.processed_records(raw, sw, JOB_CLOCK).write.mode("overwrite").parquet(out)
-    processed = spark.read.schema(SCHEMAS["processed_records"]).parquet(out)
+    out = out or job_dir(spark, tables_dir, "clean_raw_records")
+    processed = replace_table(text.processed_records(raw, sw, JOB_CLOCK), out, "processed_records")
     m = text.preprocess_metrics(processed).first()
     log.info("rows processed %s, average token count %s", m.rows_processed, m.avg_token_count)
     return processed
@@ -195,25 +199,24 @@ def generate_labelled_corpus_job(spark, tables_dir):
     return sampling.generate_labelled_corpus(spark, _t(spark, tables_dir, "stop_words"))
 
 
-def export_corpus_job(spark, tables_dir):
-    """Write the corpus as headed CSV plus a backup copy; read the corpus back."""
+def export_corpus_job(spark, tables_dir, out=None):
+    """Write the corpus as headed CSV plus a backup copy; read the corpus back.
+
+    Both copies change in one step, so the backup always equals the corpus.
+    """
     raw = _t(spark, tables_dir, "raw_records")
-    out = new_output_dir(spark, "corpus")
-    target, backup = f"{out}/corpus", f"{out}/backup/corpus"
+    out = out or job_dir(spark, tables_dir, "export_corpus")
     corpus_rows = raw.select(F.col("original_text").alias("medical_abstract"),
                              F.col("label_raw").alias("condition_label"))
-    write_csv(corpus_rows, target)
-    write_csv(corpus_rows, backup)
-    schema = "medical_abstract string, condition_label int"
-    return read_csv(spark, target, spark.createDataFrame([], schema).schema)
+    replace_tables(spark, out, {"corpus": corpus_rows, "backup/corpus": corpus_rows}, write_csv)
+    return read_csv(spark, version_path(spark, out, "corpus"), corpus_rows.schema)
 
 
-def export_processed_snapshot_job(spark, tables_dir):
+def export_processed_snapshot_job(spark, tables_dir, out=None):
     raw, sw = _t(spark, tables_dir, "raw_records"), _sw(spark, tables_dir)
-    base = new_output_dir(spark, "snapshots")
     processed = text.processed_records(raw, sw, JOB_CLOCK)
-    folder = daily_run.export_snapshot(processed, base, JOB_RUN_ID)
-    return read_csv(spark, folder, SCHEMAS["processed_records"])
+    base = out or job_dir(spark, tables_dir, "export_processed_snapshot")
+    return read_csv(spark, daily_run.export_snapshot(processed, base, JOB_RUN_ID), SCHEMAS["processed_records"])
 
 
 # --- prediction store ---
@@ -323,12 +326,10 @@ def run_log_reconciliation_job(spark, tables_dir):
 
 # --- run log ---
 
-def merge_run_updates_job(spark, tables_dir):
+def merge_run_updates_job(spark, tables_dir, out=None):
     """Upsert the update log into a new version of the run table."""
-    out = new_output_dir(spark, "pipeline_runs")
-    runs.merge_run_updates(_t(spark, tables_dir, "pipeline_runs"), _t(spark, tables_dir, "run_updates")) \
-        .write.mode("overwrite").parquet(out)
-    return spark.read.schema(SCHEMAS["pipeline_runs"]).parquet(out)
+    merged = runs.merge_run_updates(_t(spark, tables_dir, "pipeline_runs"), _t(spark, tables_dir, "run_updates"))
+    return replace_table(merged, out or job_dir(spark, tables_dir, "merge_run_updates"), "pipeline_runs")
 
 
 def run_log_as_of_job(spark, tables_dir):
@@ -418,9 +419,9 @@ def train_logistic_regression_job(spark, tables_dir):
     return logistic_request_scores(cv, model, _t(spark, tables_dir, "classify_requests"), sw)
 
 
-def train_text_classifier_job(spark, tables_dir):
+def train_text_classifier_job(spark, tables_dir, out=None):
     raw, sw = _t(spark, tables_dir, "raw_records"), _sw(spark, tables_dir)
-    _, per_split = training.train_text_classifier(raw, sw, new_output_dir(spark, "model"))
+    _, per_split = training.train_text_classifier(raw, sw, out or job_dir(spark, tables_dir, "train_text_classifier"))
     return per_split
 
 
@@ -428,10 +429,10 @@ def held_out_evaluation_job(spark, tables_dir):
     return training.held_out_evaluation(_t(spark, tables_dir, "raw_records"), _sw(spark, tables_dir))
 
 
-def tune_text_classifier_job(spark, tables_dir):
+def tune_text_classifier_job(spark, tables_dir, out=None):
     """Choose smoothing and vocabulary size by cross-validation; the chosen model is trained and saved."""
     return training.tune_text_classifier(_t(spark, tables_dir, "raw_records"), _sw(spark, tables_dir),
-                                         new_output_dir(spark, "model"))
+                                         out or job_dir(spark, tables_dir, "tune_text_classifier"))
 
 
 def suspect_labels_job(spark, tables_dir):
@@ -441,14 +442,14 @@ def suspect_labels_job(spark, tables_dir):
     return cross_validation.suspect_labels(raw, texts, sw)
 
 
-def score_run_predictions_job(spark, tables_dir):
+def score_run_predictions_job(spark, tables_dir, out=None):
     """Train and save the model, reload it, score every record for one run and
     replace that run in a prediction store."""
     raw, sw = _t(spark, tables_dir, "raw_records"), _sw(spark, tables_dir)
-    model_uri = new_output_dir(spark, "model")
+    out = out or job_dir(spark, tables_dir, "score_run_predictions")
+    model_uri, pred_store = f"{out}/model", f"{out}/predictions"
     training.train_text_classifier(raw, sw, model_uri)
     saved = load_model(spark, model_uri)
-    pred_store = new_output_dir(spark, "predictions")
     first_id = store.next_id(store.read_runs(spark, pred_store, SCHEMAS["predictions"]), JOB_RUN_ID)
     preds = training.score_records(saved, raw, sw, JOB_RUN_ID, JOB_CLOCK, first_id)
     store.replace_run(preds, pred_store, JOB_RUN_ID)
@@ -459,13 +460,14 @@ def score_run_predictions_job(spark, tables_dir):
     return result
 
 
-def daily_classification_run_job(spark, tables_dir):
+def daily_classification_run_job(spark, tables_dir, out=None):
     raw, sw = _t(spark, tables_dir, "raw_records"), _sw(spark, tables_dir)
-    model_uri = new_output_dir(spark, "model")
+    out = out or job_dir(spark, tables_dir, "daily_classification_run")
+    model_uri = f"{out}/model"
     training.train_text_classifier(raw, sw, model_uri)
     return daily_run.daily_classification_run(
         _t(spark, tables_dir, "abstract_rows"), sw, _t(spark, tables_dir, "pipeline_runs"), model_uri,
-        new_output_dir(spark, "daily"), JOB_RUN_ID, JOB_NAME, "local", lambda: JOB_CLOCK)
+        f"{out}/tables", JOB_RUN_ID, JOB_NAME, "local", lambda: JOB_CLOCK)
 
 
 def _sequence_splits(spark, tables_dir):
@@ -476,11 +478,11 @@ def _sequence_splits(spark, tables_dir):
     return seqs.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def train_bilstm_classifier_job(spark, tables_dir):
+def train_bilstm_classifier_job(spark, tables_dir, out=None):
     """Train the full-size recurrent classifier on the training split with validation-driven
     early stopping and learning-rate halving; returns the per-epoch history."""
     seqs = _sequence_splits(spark, tables_dir)
-    out = new_output_dir(spark, "bilstm")
+    out = out or job_dir(spark, tables_dir, "train_bilstm_classifier")
     _, history = bilstm.train_bilstm(seqs.filter(F.col("split") == "train"),
                                      seqs.filter(F.col("split") == "validation"), NetConfig(), out)
     return history
@@ -501,14 +503,14 @@ def bilstm_batch_scoring_job(spark, tables_dir):
     return bilstm.bilstm_scores(_saved_network_scores(spark, tables_dir, _t(spark, tables_dir, "raw_records")))
 
 
-def score_new_records_job(spark, tables_dir):
+def score_new_records_job(spark, tables_dir, out=None):
     """Score the records that no other run has scored, and keep them as one run of the store."""
     raw, pred = _t(spark, tables_dir, "raw_records"), _t(spark, tables_dir, "predictions")
     others = pred.where(~F.col("pipeline_run_id").eqNullSafe(NEW_RECORDS_RUN_ID))
     new = spread(raw.join(others.select(F.col("processed_record_id").alias("id")), "id", "left_anti"))
     scored = _saved_network_scores(spark, tables_dir, new).join(raw.select("id", "label_raw"), "id")
     rows = training.prediction_rows(scored, NEW_RECORDS_RUN_ID, JOB_CLOCK, store.next_id(pred, NEW_RECORDS_RUN_ID))
-    out = new_output_dir(spark, "predictions")
+    out = out or job_dir(spark, tables_dir, "score_new_records")
     store.replace_run(rows, out, NEW_RECORDS_RUN_ID)
     result = store.read_run(spark, out, NEW_RECORDS_RUN_ID, PREDICTION_COLUMNS)
     m = result.agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("is_correct").cast("int")).alias("acc")).first()
@@ -516,6 +518,14 @@ def score_new_records_job(spark, tables_dir):
     return result
 
 
+def withdraw_source_file_job(spark, tables_dir, out=None):
+    """Withdraw a delivered file from the raw, processed and prediction tables."""
+    raw = _t(spark, tables_dir, "raw_records")
+    return withdrawal.withdraw_source_file(
+        spark, raw, text.processed_records(raw, _sw(spark, tables_dir), JOB_CLOCK), _t(spark, tables_dir, "predictions"),
+        WITHDRAWN_FILE, out or job_dir(spark, tables_dir, "withdraw_source_file"))
+
+
 def class_vocabulary_drift_job(spark, tables_dir):
     return vocabulary_drift.class_vocabulary_drift(
         _t(spark, tables_dir, "predictions"), _t(spark, tables_dir, "raw_records"), _sw(spark, tables_dir),

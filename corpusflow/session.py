@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -62,6 +63,16 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def job_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """The lasting place of a job's tables, exports and stream checkpoints.
+
+    It is the same whenever the job runs over the same tables, so a rerun replaces or
+    continues what is there instead of leaving another copy.
+    """
+    tables = hashlib.md5(str(tables_dir).rstrip("/").encode(), usedforsecurity=False).hexdigest()[:12]
+    return f"{shared_dir(spark)}/corpusflow/jobs/{name}/{tables}"
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over all cores before CPU-heavy per-row work.
 

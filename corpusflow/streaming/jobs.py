@@ -1,8 +1,9 @@
 """Runnable streaming jobs over the stored tables.
 
-Each job streams one table (``availableNow``: all files there are), keeps its
-checkpoint and outputs under a fresh folder of the shared location, waits
-for the stream to drain and returns the final result as a DataFrame.
+Each job streams one table (``availableNow``: all files there are), waits for the
+stream to drain and returns the final result as a DataFrame.  Checkpoint and outputs
+stay at ``out``, by default the job's own lasting folder, so the next call goes on
+with the files that have arrived since and repeats nothing.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corpusflow.plans import training
 from corpusflow.plans.jobs import KEPT_LANDED_ROWS_SQL
-from corpusflow.session import ensure_utc, new_output_dir
+from corpusflow.session import ensure_utc, job_dir
 from corpusflow.sources.model_store import load_model, save_model
 from corpusflow.sources.tables import SCHEMAS, load_stop_words, read_table, table_path
 from corpusflow.streaming import ingest_stream, request_streams, run_updates_stream
@@ -33,37 +34,36 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
-def stream_ingest_abstract_files_job(spark, tables_dir):
-    out = new_output_dir(spark, "stream_ingest")
+def stream_ingest_abstract_files_job(spark, tables_dir, out=None):
+    out = out or job_dir(spark, tables_dir, "stream_ingest_abstract_files")
     q = ingest_stream.run_ingest_stream(table_stream(spark, tables_dir, "abstract_rows"), out, f"{out}/_checkpoint")
     q.awaitTermination()
     return ingest_stream.ingested_records(spark, out).select(
         "source_file", "line_no", "original_text", "label_raw", "label_name")
 
 
-def stream_merge_run_updates_job(spark, tables_dir):
-    out = new_output_dir(spark, "stream_runs")
+def stream_merge_run_updates_job(spark, tables_dir, out=None):
+    out = out or job_dir(spark, tables_dir, "stream_merge_run_updates")
     q = run_updates_stream.run_updates_stream(table_stream(spark, tables_dir, "run_updates"),
                                               f"{out}/state", f"{out}/_checkpoint")
     q.awaitTermination()
     return run_updates_stream.current_runs(read_table(spark, tables_dir, "pipeline_runs"), f"{out}/state")
 
 
-def classify_request_stream_job(spark, tables_dir):
+def classify_request_stream_job(spark, tables_dir, out=None):
     """Answer requests with the model that answers them in batches: trained on all records."""
     raw, sw = read_table(spark, tables_dir, "raw_records"), load_stop_words(spark, tables_dir)
-    model_uri = new_output_dir(spark, "model")
-    save_model(*training.train_on(raw, sw), model_uri)
-    saved = load_model(spark, model_uri)
-    out = new_output_dir(spark, "stream_answers")
+    out = out or job_dir(spark, tables_dir, "classify_request_stream")
+    save_model(*training.train_on(raw, sw), f"{out}/model")
+    saved = load_model(spark, f"{out}/model")
     q = request_streams.run_classify_stream(table_stream(spark, tables_dir, "classify_requests"), saved.model, sw,
                                             out, f"{out}/_checkpoint")
     q.awaitTermination()
     return request_streams.answers(spark, out)
 
 
-def stream_request_volume_windows_job(spark, tables_dir):
-    out = new_output_dir(spark, "stream_volume")
+def stream_request_volume_windows_job(spark, tables_dir, out=None):
+    out = out or job_dir(spark, tables_dir, "stream_request_volume_windows")
     q = request_streams.run_volume_stream(table_stream(spark, tables_dir, "classify_requests"), out,
                                           f"{out}/_checkpoint")
     q.awaitTermination()

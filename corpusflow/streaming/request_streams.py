@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corpusflow.functions.text import is_blank
-from corpusflow.operators.classify import classify_requests
+from corpusflow.operators.classify import classify_with_held, hold_model
 from corpusflow.operators.naive_bayes import NaiveBayesModel
 from corpusflow.streaming.sinks import read_batches, write_batch
 
@@ -34,18 +35,19 @@ WINDOW_SCHEMA = T.StructType([
 ])
 
 
-def answer_batch(batch: DataFrame, batch_id: int, model: NaiveBayesModel, stop_words: Sequence[str],
-                 out: str) -> None:
-    """Classify one micro-batch; the model tables are broadcast to the tasks."""
+def answer_batch(batch: DataFrame, batch_id: int, held: Broadcast, stop_words: Sequence[str], out: str) -> None:
+    """Classify one micro-batch by the model that the workers hold."""
     refused = batch.filter(is_blank("input_text")).count()
-    write_batch(classify_requests(model, batch, stop_words), f"{out}/answers", batch_id)
+    write_batch(classify_with_held(held, batch, stop_words), f"{out}/answers", batch_id)
     log.info("batch %s: %s requests refused", batch_id, refused)
 
 
 def run_classify_stream(stream: DataFrame, model: NaiveBayesModel, stop_words: Sequence[str], out: str,
                         checkpoint: str, available_now: bool = True):
+    """Answer requests as they arrive; the model tables are read once, when the stream starts."""
+    held = hold_model(model)
     writer = (stream.writeStream
-              .foreachBatch(lambda df, bid: answer_batch(df, bid, model, stop_words, out))
+              .foreachBatch(lambda df, bid: answer_batch(df, bid, held, stop_words, out))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["abstract_rows", "raw_records", "predictions", "pipeline_runs", "run_updates",
-          "training_epochs", "classify_requests", "stop_words", "saved_vocabulary"]
+          "training_epochs", "classify_requests", "stop_words", "saved_vocabulary", "saved_weights"]
 
 
 def data_root() -> str:

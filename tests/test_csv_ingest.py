@@ -9,7 +9,7 @@ import pytest
 
 from corpusflow.operators.ingest import ValidationError, load_csv_corpus, load_labelled_csv
 from corpusflow.plans import train_cli
-from corpusflow.sources.csv_files import write_csv
+from corpusflow.sources.csv_files import PLACE, csv_scan, read_csv, write_csv
 
 
 @pytest.fixture
@@ -77,3 +77,23 @@ def test_the_training_command_takes_a_csv_file(spark, tmp_path, small_dir):
     args = train_cli.parse_args(["--tables", small_dir, "--out", str(tmp_path / "out"), "--csv", str(source), "--model", "naive_bayes"])
     found = {r.split: r.rows for r in train_cli.run(spark, args).collect()}
     assert sum(found.values()) == 60
+
+
+@pytest.mark.parametrize("newline", ["\n", "\r\n"])
+def test_many_tasks_read_one_quoted_file_like_one_task(spark, tmp_path, newline):
+    """Fields with line breaks, quotes and commas, one of them longer than several blocks."""
+    texts = [f"finding {i}, \"stable\"{chr(10) * (i % 4)}end" for i in range(300)]
+    texts[20], texts[150] = "\n".join(["a line of a very long note"] * 400), "\n\n\n"
+    path = tmp_path / "big.csv"
+    with path.open("w", newline="", encoding="utf-8") as out:
+        csv.writer(out, lineterminator=newline).writerows([["text", "n"], *[[t, i] for i, t in enumerate(texts)]])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        found = csv_scan(spark, str(path))
+        rows = [(r.text, r.n) for r in found.orderBy(*PLACE).collect()]
+        blocks = found.select("__block").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert rows == [(t, str(i)) for i, t in enumerate(texts)] == [tuple(r) for r in read_csv(spark, str(path)).collect()]
+    assert blocks > 10
