@@ -7,13 +7,18 @@ bin fills.  Equal bins estimate the Jaccard similarity with concentration bounds
 that agree in all bins of one band are compared on their full shingle sets.
 
 Documents with equal sets form a class with one representative before anything is joined.
-Inside a bucket the members are compared with one hub at a time; only members that are
-not yet connected go on, so a large group of copies costs its size and not its square.
-What two hubs leave open is settled exactly by prefixes: similar sets share one of their
-rarest shingles, while texts that merely hold the same common passage do not.
+Inside a bucket the members are compared with one hub at a time, the one that meets most
+others: the least changed copy is close to all of a group.  Only members that are not yet
+connected go on, so a large group of copies costs its size and not its square.
+
+What the hubs leave open is settled exactly by differences.  Each member is described by
+the shingles that it has and the hub lacks, or the other way round.  Two similar members of
+which one is far from the hub must have a good part of these differences in common, hence
+one of the rarest; changes made apart from each other are not, so hardly a pair is compared.
 
 Cases: null and blank texts have no shingles and are linked with nothing; a text shorter
 than a shingle is one shingle; rows with equal ids are one document with the union of links.
+Texts are compared whole, whatever their length; without documents there are no rows.
 """
 
 from __future__ import annotations
@@ -31,10 +36,11 @@ from corpusflow.llm.components import connected_components
 from corpusflow.llm.hashing import mixed, shingle_hashes, word_hashes, words_of
 from corpusflow.session import ship_package
 
-# 40 bands of 5 bins: a pair with similarity 0.8 is missed with probability 1e-7.
-BANDS, ROWS = 40, 5
+# 40 bands of 8 bins: a pair with similarity 0.8 is missed with probability 0.0006, and one
+# with similarity 0.5 is compared with probability 0.15.
+BANDS, ROWS = 40, 8
 SIMILARITY_PERCENT = 80
-# Rounds in which a bucket's members meet one hub, before the rest is compared by prefixes.
+# Rounds in which a bucket's members meet one hub; in the last one their differences meet too.
 HUB_ROUNDS = 2
 
 
@@ -112,25 +118,35 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).select("a", "b"))
 
 
-def _prefix_pairs(rest: DataFrame, sets: DataFrame, percent: int, near) -> DataFrame:
-    """Pairs ``(a, b)`` of ``rest(id, n, part)`` that can be similar and lie in different parts.
+def _difference_pairs(open_: DataFrame, sets: DataFrame, percent: int, near) -> DataFrame:
+    """Pairs ``(a, b)`` that can be similar though one of them is far from their bucket's hub.
 
-    Two sets of which one has n shingles can only be similar enough if they share one of
-    its ``n - ceil(n * percent / 100) + 1`` rarest.  In each group of documents with one
-    such shingle, only members outside the most common part look for partners.
+    With q = (100 - percent) / (100 + percent), sets x and y are similar if they differ in at
+    most q (|x| + |y|) shingles.  Let D be the number of differences between a member and the
+    hub.  By the triangle inequality a similar pair has at least D - q (|x| + |y|) of them in
+    common, and if the partner is far from the hub more than (1 - q) D / 2.  Two sets with s
+    common elements share one of their D - s + 1 rarest.
     """
-    each = rest.join(sets, "id").select("id", "n", "part", F.explode("shingles").alias("shingle"))
-    each = stored(each.join(each.groupBy("shingle").agg(F.count("*").alias("held")), "shingle"), "open_shingles")
-    place = F.row_number().over(Window.partitionBy("id").orderBy("held", "shingle"))
-    prefix = (each.withColumn("place", place)
-              .where((F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1) & (F.col("held") > 1))
-              .select("shingle", "id", "n", "part"))
-    groups = prefix.groupBy("shingle").agg(F.min("part").alias("least"), F.max("part").alias("most"),
-                                           F.mode("part", True).alias("main"))
-    prefix = stored(prefix.join(groups.where(F.col("least") < F.col("most")).select("shingle", "main"), "shingle"),
-                    "open_prefixes")
-    one, two = prefix.where(F.col("part") != F.col("main")).alias("one"), prefix.alias("two")
-    return one.join(two, "shingle").where(
+    q, widest = (100 - percent) / (100 + percent), 1 + 100 / percent
+    side = lambda name, found: sets.select(F.col("id").alias(name), F.col("shingles").alias(found))
+    members = (open_.select(F.col("hub.id").alias("hub_id"), F.col("hub.n").alias("hub_n"), "id", "n", "part").distinct()
+               .where(F.col("id") != F.col("hub_id")))
+    apart = F.concat(F.array_except("mine", "theirs"), F.array_except("theirs", "mine"))
+    members = (members.join(side("id", "mine"), "id").join(side("hub_id", "theirs"), "hub_id")
+               .select("hub_id", "hub_n", "id", "n", "part", apart.alias("apart"))
+               .withColumn("d", F.size("apart")).withColumn("far", F.col("d") > q * (F.col("n") + F.col("hub_n")) - 1e-6))
+    each = stored(members.select("hub_id", "id", "n", "part", "d", "far", F.explode("apart").alias("shingle")), "differences")
+    held = each.groupBy("hub_id", "shingle").agg(F.count("*").alias("held"), F.max("far").alias("met"))
+    place = F.row_number().over(Window.partitionBy("hub_id", "id").orderBy("held", "shingle"))
+    # The bounds are lowered a little, so that rounding can't hide a pair.
+    common = F.greatest(F.lit(1), F.ceil(F.col("d") - q * widest * F.col("n") - 1e-6))
+    with_far = F.greatest(common, F.floor((1 - q) * F.col("d") / 2 - 1e-6) + 1)
+    ranked = each.join(held, ["hub_id", "shingle"]).withColumn("place", place).where((F.col("held") > 1) & F.col("met"))
+    ranked = stored(ranked.select("hub_id", "shingle", "id", "n", "part", "far",
+                                  (F.col("place") <= F.col("d") - common + 1).alias("leads"),
+                                  (F.col("place") <= F.col("d") - with_far + 1).alias("follows")), "rare_differences")
+    one, two = ranked.where("far AND leads").alias("one"), ranked.where("follows").alias("two")
+    return one.join(two, ["hub_id", "shingle"]).where(
         (F.col("one.part") != F.col("two.part")) & near(F.col("one.n"), F.col("two.n"))).select(
         F.least("one.id", "two.id").alias("a"), F.greatest("one.id", "two.id").alias("b"))
 
@@ -142,35 +158,34 @@ def near_copies(docs: DataFrame, size: int, percent: int = SIMILARITY_PERCENT) -
         F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands"),
         F.first("n_shingles").alias("n")), "equal_sets")
     members = classes.select(F.explode("bands").alias("key"), "id", "n")
-    shared = members.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most"))
-    shared = shared.where(F.col("least") < F.col("most")).select("key")
-    members = stored(members.join(shared, "key"), "bucket_members")
+    shared = members.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    meets = F.sum("size").over(Window.partitionBy("id")).alias("meets")
+    members = stored(members.join(shared, "key").select("key", "id", "n", meets), "bucket_members")
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
     sets = stored(_sets(docs.join(wanted, "doc_id", "left_semi"), size), "candidate_sets")
 
     # Sets whose sizes differ too much can't be similar enough.
     near = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)
     links, components = None, None
-    for turn in range(HUB_ROUNDS + 1):
+    for turn in range(HUB_ROUNDS):
         if components is None:
             labelled = members.withColumn("part", F.col("id"))
         else:
             labelled = members.join(components.withColumnRenamed("component", "part"), "id", "left").withColumn(
                 "part", F.coalesce("part", "id"))
-        hubs = labelled.groupBy("key").agg(F.min(F.struct("id", "part", "n")).alias("hub"),
+        hubs = labelled.groupBy("key").agg(F.min_by(F.struct("id", "part", "n"), F.struct(-F.col("meets"), "id")).alias("hub"),
                                            F.min("part").alias("least"), F.max("part").alias("most"))
         open_ = stored(labelled.join(hubs.where(F.col("least") < F.col("most")).select("key", "hub"), "key"), "open_buckets")
         if open_.isEmpty():
             break
-        if turn < HUB_ROUNDS:
-            pairs = open_.where((F.col("part") != F.col("hub.part")) & near(F.col("n"), F.col("hub.n"))).select(
-                F.col("hub.id").alias("a"), F.col("id").alias("b"))
-        else:
-            pairs = _prefix_pairs(open_.select("id", "n", "part").distinct(), sets, percent, near)
+        pairs = open_.where((F.col("part") != F.col("hub.part")) & near(F.col("n"), F.col("hub.n"))).select(
+            F.least("hub.id", "id").alias("a"), F.greatest("hub.id", "id").alias("b"))
+        if turn == HUB_ROUNDS - 1:
+            pairs = pairs.union(_difference_pairs(open_, sets, percent, near))
         new = stored(_confirmed(pairs.distinct(), sets, percent), "similar_pairs")
         links = new if links is None else links.union(new)
         components = connected_components(links)
-        members = open_.where(F.col("id") != F.col("hub.id")).select("key", "id", "n")
+        members = open_.where(F.col("id") != F.col("hub.id")).select("key", "id", "n", "meets")
 
     names = classes.select("set_id", F.col("id").alias("class_id"))
     rows = found.select("doc_id", "n_shingles", "set_id").join(names, "set_id", "left")
