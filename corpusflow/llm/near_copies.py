@@ -125,7 +125,8 @@ def _difference_pairs(open_: DataFrame, sets: DataFrame, percent: int, near) ->
     most q (|x| + |y|) shingles.  Let D be the number of differences between a member and the
     hub.  By the triangle inequality a similar pair has at least D - q (|x| + |y|) of them in
     common, and if the partner is far from the hub more than (1 - q) D / 2.  Two sets with s
-    common elements share one of their D - s + 1 rarest.
+    common elements share one of their D - s + 1 rarest.  The first element that a pair has in
+    common, counted from the rarest, must leave room for the others that it needs.
     """
     q, widest = (100 - percent) / (100 + percent), 1 + 100 / percent
     side = lambda name, found: sets.select(F.col("id").alias(name), F.col("shingles").alias(found))
@@ -142,12 +143,15 @@ def _difference_pairs(open_: DataFrame, sets: DataFrame, percent: int, near) ->
     common = F.greatest(F.lit(1), F.ceil(F.col("d") - q * widest * F.col("n") - 1e-6))
     with_far = F.greatest(common, F.floor((1 - q) * F.col("d") / 2 - 1e-6) + 1)
     ranked = each.join(held, ["hub_id", "shingle"]).withColumn("place", place).where((F.col("held") > 1) & F.col("met"))
-    ranked = stored(ranked.select("hub_id", "shingle", "id", "n", "part", "far",
+    ranked = stored(ranked.select("hub_id", "shingle", "id", "n", "part", "far", (F.col("d") - F.col("place")).alias("after"), "d",
                                   (F.col("place") <= F.col("d") - common + 1).alias("leads"),
                                   (F.col("place") <= F.col("d") - with_far + 1).alias("follows")), "rare_differences")
     one, two = ranked.where("far AND leads").alias("one"), ranked.where("follows").alias("two")
+    needed = (F.col("one.d") + F.col("two.d") - q * (F.col("one.n") + F.col("two.n"))) / 2 - 1e-6
+    # The first common element of a pair leaves room for all others that the pair needs.
+    room = F.least("one.after", "two.after") + 1 >= needed
     return one.join(two, ["hub_id", "shingle"]).where(
-        (F.col("one.part") != F.col("two.part")) & near(F.col("one.n"), F.col("two.n"))).select(
+        (F.col("one.part") != F.col("two.part")) & near(F.col("one.n"), F.col("two.n")) & room).select(
         F.least("one.id", "two.id").alias("a"), F.greatest("one.id", "two.id").alias("b"))
 
 
