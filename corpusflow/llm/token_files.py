@@ -34,6 +34,8 @@ SHARD_TOKENS = 4_000_000
 def _folder(uri: str):
     from pyarrow import fs
 
+    # Hadoop's name for S3 storage is one that Arrow does not know.
+    uri = uri.replace("s3a://", "s3://", 1)
     return fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else os.path.abspath(uri))
 
 
@@ -103,9 +105,10 @@ def read_shards(manifest: DataFrame, folder: str) -> DataFrame:
                      pa.array(row["lengths"], pa.int64()), pa.array(crc, pa.int64())],
                     ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    # A number of its own keeps Spark from reading all shards in one task, as their rows are short.
+    # Their rows are short: without a shuffle of their own, which no key lets Spark merge with the
+    # join's, all shards would be read in one task.
     tasks = max(1, -(-manifest.count() // 2))
-    spread = manifest.join(places, "file").select("file", "start", "doc_ids", "lengths").repartition(tasks, "file")
+    spread = manifest.join(places, "file").select("file", "start", "doc_ids", "lengths").repartition(tasks)
     return spread.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

@@ -4,7 +4,8 @@ No token of the supported tokenizers crosses the border between two chunks of a
 so a text's ids are the ids of its chunks in a row, and a chunk that came up before needs
 no second encoding.  The memory of chunks is bounded: it has a recent and an older half,
 and when the recent one is full, the older one is given up.  What is forgotten is encoded
-again when it comes up.
+again when it comes up.  A text that holds the name of a special token is encoded in one
+piece, as the tokenizer looks for such names across chunks.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import numpy as np
 # What a byte-level tokenizer splits at: a word with the space before it, or white space.
 _WITH_SPACE = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 # Control characters that Python counts as white space and the tokenizers do not.
-_UNCLEAR = re.compile("[\x1c-\x1f]")
+_UNCLEAR = "[\x1c-\x1f]"
 
 
 class TextEncoder:
@@ -32,7 +33,8 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        names = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._unclear = re.compile("|".join([_UNCLEAR, *map(re.escape, names)]))
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._split = _WITH_SPACE.findall if keeps_spaces else str.split
         self._remembered = remembered
@@ -46,7 +48,7 @@ class TextEncoder:
     def __call__(self, text: str | None) -> np.ndarray:
         if not text:
             return np.zeros(0, self.dtype)
-        if _UNCLEAR.search(text):
+        if self._unclear.search(text):
             return np.frombuffer(self._encode([text])[0], self.dtype)
         chunks = self._split(text)
         parts = list(map(self._recent.get, chunks))

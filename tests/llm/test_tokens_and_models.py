@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from corpusflow.llm import lattice_lm, packing, token_files
 from corpusflow.llm.token_ids import TextEncoder
@@ -34,6 +35,26 @@ def test_chunks_give_the_ids_of_the_whole_text(text):
         assert encode(text).tolist() == encode._tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("text", ["a <|endoftext|> b", "x<|endoftext|>", "<|startoftext|>word <|endoftext", "| plain |>"])
+def test_names_of_special_tokens_are_encoded_as_the_library_does(text):
+    for name, keeps in (("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)):
+        file = os.path.join(FOLDER, name)
+        assert TextEncoder(file, keeps)(text).tolist() == Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids
+
+
+def test_shards_are_read_by_several_tasks(spark, docs):
+    """Also when their number asks for just as many tasks as the session's shuffles have."""
+    file, folder = os.path.join(FOLDER, "byte_bpe_50k.json"), new_output_dir(spark, "files")
+    manifest = token_files.write_shards(docs, file, folder, shard_tokens=1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(-(-manifest.count() // 2)))
+    try:
+        tasks = token_files.read_shards(manifest, folder).select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert tasks > 2
+
+
 def test_packing_is_gapless_and_tight(docs):
     pieces = packing.token_pieces(docs, os.path.join(FOLDER, "word_bpe_49k.json"), capacity=64)
     rows = packing.pack(pieces, capacity=64, bins_per_task=3).collect()
