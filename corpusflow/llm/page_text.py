@@ -1,16 +1,19 @@
 """Main text of web pages by wrapper induction over all pages of a host.
 
 Every page is parsed to a DOM tree and read as slots: the text of one element, found by the
-labels on the way to it.  For each host, path and text the different pages that agree are
-counted.  A text that most pages with its path share is the host's template and left out;
-slots that vary hold content.  Also left out are elements that by tag, class or role are
-menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments.
+labels on the way to it; wrappers without class and text of their own are no part of that way,
+so a page with one more of them still matches.  For each host, path and text the different pages
+that agree are counted.  A text that most pages with its path share is the host's template and
+left out; slots that vary hold content.  A subheading that articles share stays where varying text
+follows in its section.  Also left out are elements that by tag, class or role are menus, headers,
+footers, sidebars, notices, adverts, forms, scripts, styles and reader comments.
 
 Cases: null and empty pages give an empty text and count for no template; unclosed and misnested
 tags are repaired as browsers do; pages with the same long texts are copies of one article and count
 once, so that copies do not make an article look constant; a host with fewer than three different
-pages has no template; pages without a host in their address share one group; repeated page ids
-are extracted row by row.
+pages has no template, so all its text outside such elements stays; pages without a host in their
+address share one group; repeated page ids are extracted row by row; pages are read whole, whatever
+their length; without pages there are no rows.
 """
 
 from __future__ import annotations
@@ -44,6 +47,8 @@ _ASIDE_WORDS = frozenset("ad ads advert advertisement banner breadcrumb breadcru
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
          "th": {"td", "th"}, "option": {"option"}, "body": {"head"}}
 _HOLDERS = frozenset("ul ol dl table select article section div body html".split())
+_WRAPPERS = frozenset("div section span center".split())
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 _NO_DIGITS = dict.fromkeys(map(ord, "0123456789"))
 
 
@@ -61,6 +66,9 @@ class Node:
             bool(words & _ASIDE_WORDS))
         self.parts: list[Node | str] = []
 
+    def has_text(self) -> bool:
+        return any(isinstance(p, str) and p and not p.isspace() for p in self.parts)
+
 
 class _TreeBuilder(HTMLParser):
     def __init__(self):
@@ -107,12 +115,13 @@ class Slot(NamedTuple):
     """Text of one element; ``value`` hashes path and text.
 
     ``words`` starts with a line feed where a block starts, and keeps a space at its ends.
+    ``section`` is the number of slots that follow below a subheading (other slots: 0).
     """
 
     path: int
     value: int
     words: str
-    marked: bool
+    section: int
 
 
 def _hash(text: str, seed: int = 0) -> int:
@@ -123,39 +132,57 @@ def slots(html: str | None) -> list[Slot]:
     """The texts of a page in page order, without elements that are asides by their marks.
 
     An element with text of its own is one slot together with the inline elements in its
-    sentences; in other elements each child is a slot.  ``marked``: inside <article> or <main>.
+    sentences; in other elements each child is a slot.
     """
-    found: list[tuple[Node, int, bool, bool, list[str]]] = []
-    new_line = True
+    found: list[tuple[Node, int, bool, list[str]]] = []
+    sections: dict[int, int] = {}
+    headings: list[tuple[Node, int, int]] = []  # open sections: subheading, blocks around it, first slot
+    new_line, depth = True, 0
+
+    def end_sections(ended) -> None:
+        while headings and ended(headings[-1]):
+            first = headings.pop()[2]
+            sections[first] = len(found) - first - 1
+
+    # Last in a part of the page: within <article> or <main>, where a <header> belongs to the text.
     todo: list[tuple[Node | str | None, int, Node | None, int, bool]] = [(parse(html), 0, None, 0, False)]
     while todo:
         part, path, owner, owner_path, marked = todo.pop()
-        if part is None:
-            new_line = True
+        if part is None:  # the end of the block ``owner``
+            new_line, depth = True, depth - 1
+            if headings and headings[-1][0] is owner and headings[-1][2] == len(found):
+                headings.pop()  # without text
+            end_sections(lambda heading: heading[1] > depth)
         elif isinstance(part, str):
             blank = not part or part.isspace()
             if not new_line and (blank or found[-1][0] is owner):
-                found[-1][4].append(part)
+                found[-1][3].append(part)
             elif not blank:
-                found.append((owner, owner_path, new_line, marked, [part]))
+                found.append((owner, owner_path, new_line, [part]))
                 new_line = False
         elif part.tag == "br":
             todo.append((" ", path, owner, owner_path, marked))
         elif not part.aside and (part.tag != "header" or marked):
-            path = _hash(part.label, path)
+            if part.label not in _WRAPPERS or part.has_text():
+                path = _hash(part.label, path)
             marked = marked or part.tag in ("article", "main")
             if part.tag in _BLOCKS:
-                new_line, owner = True, None
-                todo.append((None, 0, None, 0, False))
-            if owner is None and any(isinstance(p, str) and p and not p.isspace() for p in part.parts):
+                if part.tag in _SUBHEADINGS:
+                    end_sections(lambda heading: heading[0].tag >= part.tag)
+                    headings.append((part, depth, len(found)))
+                new_line, owner, depth = True, None, depth + 1
+                todo.append((None, 0, part, 0, False))
+            if owner is None and part.has_text():
                 owner, owner_path = part, path
             todo += [(p, path, owner, owner_path, marked) for p in reversed(part.parts)]
+    end_sections(lambda heading: True)
     result = []
-    for _, path, starts, marked, parts in found:
+    for k, (_, path, starts, parts) in enumerate(found):
         text = "".join(parts)
         words = " ".join(text.split())
         before = "\n" if starts else " " if text[0].isspace() else ""
-        result.append(Slot(path, _hash(words, path), before + words + (" " if text[-1].isspace() else ""), marked))
+        result.append(Slot(path, _hash(words, path), before + words + (" " if text[-1].isspace() else ""),
+                           sections.get(k, 0)))
     return result
 
 
@@ -167,12 +194,15 @@ def _article(page: list[Slot]) -> int:
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
-    """``page_id, url, host, article, slots``; copies have one ``article``."""
+    """``row`` (unique), ``page_id, url, host, article, slots``; copies have one ``article``."""
     ship_package(pages.sparkSession)
     signed = lambda h: h - (1 << 63)
-    slot = pa.struct([("path", pa.int64()), ("value", pa.int64()), ("words", pa.string()), ("marked", pa.bool_())])
+    slot = pa.struct([("path", pa.int64()), ("value", pa.int64()), ("words", pa.string()), ("section", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        row = TaskContext.get().partitionId() << 40
         for batch in batches:
             found = [slots(html) for html in batch["html"].to_pylist()]
             article = [signed(_article(page)) for page in found]
@@ -182,38 +212,33 @@ def _parsed(pages: DataFrame) -> DataFrame:
                 ends.append(ends[-1] + len(page))
             columns = [pa.array([signed(s.path) for s in flat], pa.int64()),
                        pa.array([signed(s.value) for s in flat], pa.int64()),
-                       pa.array([s.words for s in flat], pa.string()), pa.array([s.marked for s in flat], pa.bool_())]
+                       pa.array([s.words for s in flat], pa.string()), pa.array([s.section for s in flat], pa.int32())]
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                              pa.StructArray.from_arrays(columns, fields=list(slot)))
             yield pa.RecordBatch.from_arrays(
-                [batch["page_id"], batch["url"], batch["host"], pa.array(article, pa.int64()), lists],
-                ["page_id", "url", "host", "article", "slots"])
+                [pa.array(range(row, row + len(found)), pa.int64()), batch["page_id"], batch["url"], batch["host"],
+                 pa.array(article, pa.int64()), lists], ["row", "page_id", "url", "host", "article", "slots"])
+            row += len(found)
 
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     return stored(pages.select("page_id", "url", F.xxhash64(host).alias("host"), "html").mapInArrow(
-        run, f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, host long, article long, "
-             "slots array<struct<path:bigint,value:bigint,words:string,marked:boolean>>"), "page_slots")
+        run, f"row long, page_id {pages.schema['page_id'].dataType.simpleString()}, url string, host long, article long, "
+             "slots array<struct<path:bigint,value:bigint,words:string,section:int>>"), "page_slots")
 
 
 def induce(parsed: DataFrame) -> DataFrame:
-    """``host, template``: the values of the slots that are the same in most pages of a host.
-
-    Hosts with fewer than ``LEAST_PAGES`` different pages are missing.
-    """
-    # Rows without a value count the pages with a path; rows without a path those of the host.
-    seen = lambda path, value: F.struct(path.cast("long").alias("path"), value.cast("long").alias("value"))
-    none = F.lit(None)
-    rows = parsed.where(F.size("slots") > 0).select("host", "article", F.explode(F.array_distinct(F.concat(
-        F.transform("slots", lambda s: seen(s["path"], s["value"])), F.transform("slots", lambda s: seen(s["path"], none)),
-        F.array(seen(none, none))))).alias("s"))
+    """``host, value``: the slots that are the same in most pages of a host that have their path."""
+    # Rows without a value count the pages with a path.
+    seen = lambda path, value: F.struct(path.alias("path"), value.cast("long").alias("value"))
+    rows = parsed.select("host", "article", F.explode(F.array_distinct(F.concat(
+        F.transform("slots", lambda s: seen(s["path"], s["value"])),
+        F.transform("slots", lambda s: seen(s["path"], F.lit(None)))))).alias("s"))
     counted = stored(rows.select("host", "s.path", "s.value", "article").distinct()
                      .groupBy("host", "path", "value").agg(F.count("*").alias("n"))
                      .where(F.col("n") >= LEAST_PAGES), "page_slot_counts")
-    with_path = counted.where("path is not null and value is null").select("host", "path", F.col("n").alias("pages"))
-    constant = (counted.where("value is not null").join(with_path, ["host", "path"])
-                .where(F.col("n") >= TEMPLATE_SHARE * F.col("pages")).select("host", "value"))
-    hosts = counted.where("path is null").select("host", F.lit(None).cast("long").alias("value"))
-    return stored(constant.union(hosts).groupBy("host").agg(F.collect_set("value").alias("template")), "page_templates")
+    with_path = counted.where("value is null").select("host", "path", F.col("n").alias("pages"))
+    return (counted.where("value is not null").join(with_path, ["host", "path"])
+            .where(F.col("n") >= TEMPLATE_SHARE * F.col("pages")).select("host", "value"))
 
 
 def _joined(slots_left: Column) -> Column:
@@ -223,19 +248,17 @@ def _joined(slots_left: Column) -> Column:
 
 
 def extract(pages: DataFrame) -> DataFrame:
-    """``pages(page_id, url, html)`` with the column ``text`` in place of ``html``.
-
-    Where a host has no template to tell content by, only <article> and <main> are read,
-    if they hold at least half of the page's text.
-    """
+    """``pages(page_id, url, html)`` with the column ``text`` in place of ``html``."""
     parsed = _parsed(pages)
-    marked = F.filter("slots", lambda s: s["marked"])
-    size = lambda part: F.aggregate(part, F.lit(0), lambda n, s: n + F.length(s["words"]))
-    content = F.when(F.col("template").isNull() & (2 * size(marked) >= size(F.col("slots"))), marked).otherwise(F.col("slots"))
-    known = F.coalesce("template", F.array().cast("array<bigint>"))
-    left = F.transform(content, lambda s: F.when(F.array_contains(known, s["value"]), F.when(
-        s["words"].startswith("\n"), "\n").otherwise(" ")).otherwise(s["words"]))
-    return parsed.join(induce(parsed), "host", "left").select("page_id", "url", _joined(left).alias("text"))
+    each = parsed.select("row", "host", F.posexplode("slots.value").alias("at", "value"))
+    constant = each.join(induce(parsed), ["host", "value"]).groupBy("row").agg(F.collect_list("at").alias("constant"))
+    varies = lambda at: ~F.array_contains("constant", at)
+    # A subheading stays if any slot of its section varies.
+    heads_text = lambda s, at: (s["section"] > 0) & F.exists(F.sequence(at + 1, at + F.greatest(s["section"], F.lit(1))), varies)
+    left = F.transform("slots", lambda s, at: F.when(varies(at) | heads_text(s, at), s["words"]).when(
+        s["words"].startswith("\n"), "\n").otherwise(" "))
+    return (parsed.join(constant, "row", "left").withColumn("constant", F.coalesce("constant", F.array().cast("array<int>")))
+            .select("page_id", "url", _joined(left).alias("text")))
 
 
 def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
