@@ -194,15 +194,12 @@ def _article(page: list[Slot]) -> int:
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
-    """``row`` (unique), ``page_id, url, host, article, slots``; copies have one ``article``."""
+    """``page_id, url, host, article, slots``; copies have one ``article``."""
     ship_package(pages.sparkSession)
     signed = lambda h: h - (1 << 63)
     slot = pa.struct([("path", pa.int64()), ("value", pa.int64()), ("words", pa.string()), ("section", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        row = TaskContext.get().partitionId() << 40
         for batch in batches:
             found = [slots(html) for html in batch["html"].to_pylist()]
             article = [signed(_article(page)) for page in found]
@@ -216,18 +213,17 @@ def _parsed(pages: DataFrame) -> DataFrame:
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                              pa.StructArray.from_arrays(columns, fields=list(slot)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(row, row + len(found)), pa.int64()), batch["page_id"], batch["url"], batch["host"],
-                 pa.array(article, pa.int64()), lists], ["row", "page_id", "url", "host", "article", "slots"])
-            row += len(found)
+                [batch["page_id"], batch["url"], batch["host"], pa.array(article, pa.int64()), lists],
+                ["page_id", "url", "host", "article", "slots"])
 
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     return stored(pages.select("page_id", "url", F.xxhash64(host).alias("host"), "html").mapInArrow(
-        run, f"row long, page_id {pages.schema['page_id'].dataType.simpleString()}, url string, host long, article long, "
+        run, f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, host long, article long, "
              "slots array<struct<path:bigint,value:bigint,words:string,section:int>>"), "page_slots")
 
 
 def induce(parsed: DataFrame) -> DataFrame:
-    """``host, value``: the slots that are the same in most pages of a host that have their path."""
+    """``host, template``: the values that are the same in most pages of the host with their path."""
     # Rows without a value count the pages with a path.
     seen = lambda path, value: F.struct(path.alias("path"), value.cast("long").alias("value"))
     rows = parsed.select("host", "article", F.explode(F.array_distinct(F.concat(
@@ -237,8 +233,9 @@ def induce(parsed: DataFrame) -> DataFrame:
                      .groupBy("host", "path", "value").agg(F.count("*").alias("n"))
                      .where(F.col("n") >= LEAST_PAGES), "page_slot_counts")
     with_path = counted.where("value is null").select("host", "path", F.col("n").alias("pages"))
-    return (counted.where("value is not null").join(with_path, ["host", "path"])
-            .where(F.col("n") >= TEMPLATE_SHARE * F.col("pages")).select("host", "value"))
+    constant = (counted.where("value is not null").join(with_path, ["host", "path"])
+                .where(F.col("n") >= TEMPLATE_SHARE * F.col("pages")))
+    return stored(constant.groupBy("host").agg(F.collect_set("value").alias("template")), "page_templates")
 
 
 def _joined(slots_left: Column) -> Column:
@@ -250,14 +247,14 @@ def _joined(slots_left: Column) -> Column:
 def extract(pages: DataFrame) -> DataFrame:
     """``pages(page_id, url, html)`` with the column ``text`` in place of ``html``."""
     parsed = _parsed(pages)
-    each = parsed.select("row", "host", F.posexplode("slots.value").alias("at", "value"))
-    constant = each.join(induce(parsed), ["host", "value"]).groupBy("row").agg(F.collect_list("at").alias("constant"))
-    varies = lambda at: ~F.array_contains("constant", at)
+    # Templates are joined by host and not slot by slot: that would shuffle all texts once more.
+    common = F.coalesce(F.array_intersect("slots.value", "template"), F.array().cast("array<bigint>"))
+    varies = lambda s: ~F.array_contains("constant", s["value"])
     # A subheading stays if any slot of its section varies.
-    heads_text = lambda s, at: (s["section"] > 0) & F.exists(F.sequence(at + 1, at + F.greatest(s["section"], F.lit(1))), varies)
-    left = F.transform("slots", lambda s, at: F.when(varies(at) | heads_text(s, at), s["words"]).when(
+    heads_text = lambda s, at: F.exists(F.slice("slots", at + 2, s["section"]), varies)
+    left = F.transform("slots", lambda s, at: F.when(varies(s) | heads_text(s, at), s["words"]).when(
         s["words"].startswith("\n"), "\n").otherwise(" "))
-    return (parsed.join(constant, "row", "left").withColumn("constant", F.coalesce("constant", F.array().cast("array<int>")))
+    return (parsed.join(induce(parsed), "host", "left").select("page_id", "url", "slots", common.alias("constant"))
             .select("page_id", "url", _joined(left).alias("text")))
 
 
