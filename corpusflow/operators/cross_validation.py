@@ -20,6 +20,8 @@ from corpusflow.operators.naive_bayes import argmax_first, class_probabilities
 from corpusflow.operators.text import TOKENS_CTE_SQL
 
 FOLDS = 5
+# Parts in which the words of a fold are ranked before the best of all parts are.
+RANKING_PARTS = 64
 _CLASSES = range(NUM_CLASSES)
 _COUNTS = [f"n{c}" for c in _CLASSES]
 
@@ -62,9 +64,12 @@ def _word_scores(texts: DataFrame, settings: Sequence[Setting]) -> DataFrame:
     per_fold = seen.groupBy("fold", "word").agg(
         *[F.sum(c).alias(c) for c in ("n", *_COUNTS)], F.min(F.struct("first_id", "pos")).alias("first"))
     counted = _over_other_folds(per_fold, ["word"], ["n", *_COUNTS], "first")
-    by_count = Window.partitionBy("fold").orderBy(F.col("n").desc(), "first")
     most = max(s.max_words for s in settings) - 2
-    ranked = counted.withColumn("rank", F.row_number().over(by_count)).where(F.col("rank") <= most)
+    # The top words of a fold are among the top ones of each part, so no task ranks all words of a fold.
+    ranked = counted.withColumn("part", F.pmod(F.xxhash64("word"), F.lit(RANKING_PARTS)))
+    for keys in (["fold", "part"], ["fold"]):
+        by_count = Window.partitionBy(*keys).orderBy(F.col("n").desc(), "first")
+        ranked = ranked.withColumn("rank", F.row_number().over(by_count)).where(F.col("rank") <= most)
     ranked = ranked.select("fold", "word", (F.col("rank") + 1).alias("token_id"), *_COUNTS)
 
     sizes = sorted({s.max_words for s in settings})
