@@ -144,7 +144,7 @@ def slots(html: str | None) -> list[Slot]:
             first = headings.pop()[2]
             sections[first] = len(found) - first - 1
 
-    # Last in a part of the page: within <article> or <main>, where a <header> belongs to the text.
+    # ``marked``: within <article> or <main>, where a <header> belongs to the text.
     todo: list[tuple[Node | str | None, int, Node | None, int, bool]] = [(parse(html), 0, None, 0, False)]
     while todo:
         part, path, owner, owner_path, marked = todo.pop()
