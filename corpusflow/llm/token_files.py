@@ -11,6 +11,7 @@ written as separate documents; null ids come first; an empty table gives no shar
 
 from __future__ import annotations
 
+import contextlib
 import os
 import uuid
 import zlib
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.llm.common import read, stored, tokenizer_dir
 from corpusflow.llm.token_ids import text_encoder
-from corpusflow.llm.wavelet import WaveletMatrix
+from corpusflow.llm.wavelet import WaveletMatrix, wavelet_bytes
 from corpusflow.session import new_output_dir, ship_package
 
 END_ID = 2
@@ -39,6 +40,13 @@ def _folder(uri: str):
     return fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else os.path.abspath(uri))
 
 
+@contextlib.contextmanager
+def open_shard(filesystem, path: str) -> Iterator[WaveletMatrix]:
+    """A shard on an Arrow file system; lookups read only the blocks that they need."""
+    with filesystem.open_input_file(path) as source:
+        yield WaveletMatrix(lambda start, size: source.read_at(size, start))
+
+
 def write_shards(docs: DataFrame, tokenizer_file: str, folder: str,
                  shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Write the shards of ``docs(doc_id, text)``; returns the manifest, one row per shard.
@@ -60,7 +68,7 @@ def write_shards(docs: DataFrame, tokenizer_file: str, folder: str,
             name = f"shard-{task:06d}-{shard:04d}-{uuid.uuid4().hex}.wmx"
             flat = np.concatenate(parts)
             with filesystem.open_output_stream(f"{root}/{name}") as out:
-                out.write(WaveletMatrix.build(flat, 8 * encode.dtype.itemsize).to_bytes())
+                out.write(wavelet_bytes(flat, 8 * encode.dtype.itemsize))
             return pa.RecordBatch.from_pylist(
                 [{"task": task, "shard": shard, "file": name, "n_tokens": total, "doc_ids": ids,
                   "lengths": [len(p) for p in parts]}],
@@ -95,8 +103,8 @@ def read_shards(manifest: DataFrame, folder: str) -> DataFrame:
         filesystem, root = _folder(folder)
         for batch in batches:
             for row in batch.to_pylist():
-                with filesystem.open_input_stream(f"{root}/{row['file']}") as source:
-                    ids = WaveletMatrix.from_bytes(source.read()).decode().astype("<u4")
+                with open_shard(filesystem, f"{root}/{row['file']}") as shard:
+                    ids = shard.decode().astype("<u4")
                 ends = np.cumsum(row["lengths"])
                 starts = ends - row["lengths"]
                 crc = [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(starts, ends)]

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from corpusflow.llm import lattice_lm, packing, token_files
 from corpusflow.llm.token_ids import TextEncoder
-from corpusflow.llm.wavelet import WaveletMatrix
+from corpusflow.llm.wavelet import WaveletMatrix, wavelet_bytes
 from corpusflow.session import new_output_dir
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -75,12 +75,30 @@ def test_best_fit_takes_the_tightest_bin():
 @settings(max_examples=40, deadline=None)
 @given(st.lists(st.integers(0, 40), max_size=60))
 def test_wavelet_matrix(ids):
-    matrix = WaveletMatrix.from_bytes(WaveletMatrix.build(np.array(ids, np.uint16), 6).to_bytes())
+    data = wavelet_bytes(np.array(ids, np.uint16), 6, block_bits=8)
+    matrix = WaveletMatrix(lambda start, size: data[start:start + size])
     assert matrix.decode().tolist() == ids == [matrix.access(i) for i in range(len(ids))]
     for token in {*ids, 41}:
         places = [i for i, x in enumerate(ids) if x == token]
         assert matrix.count(token) == len(places)
         assert [matrix.locate(token, k) for k in range(len(places))] == places
+        assert [matrix.count(token, end) for end in range(len(ids) + 1)] == [ids[:end].count(token) for end in range(len(ids) + 1)]
+
+
+def test_wavelet_lookups_read_few_blocks():
+    ids = np.random.default_rng(1).integers(0, 1 << 16, 1_000_000).astype(np.uint16)
+    data, sizes = wavelet_bytes(ids, 16), []
+
+    def read(start, size):
+        sizes.append(size)
+        return data[start:start + size]
+
+    matrix = WaveletMatrix(read)
+    assert matrix.access(654_321) == ids[654_321]
+    assert sum(sizes) < len(data) / 6
+    places = np.flatnonzero(ids == ids[7])
+    assert matrix.count(int(ids[7])) == len(places) and matrix.locate(int(ids[7]), len(places) - 1) == places[-1]
+    assert (matrix.decode() == ids).all()
 
 
 def test_token_files_hold_every_document(spark, docs):
