@@ -105,17 +105,20 @@ def _likeliest(p: Column) -> Column:
     return argmax_first([p[c] for c in _CLASSES])
 
 
+def text_figures() -> list[Column]:
+    """Aggregates over texts with probabilities ``p``: records, accuracy and cross-entropy."""
+    hits = F.element_at(F.array(*_COUNTS), _likeliest(F.col("p")) + 1)
+    loss = sum((-F.log(F.greatest(F.col("p")[c], F.lit(PROB_FLOOR))) * F.col(f"n{c}") for c in _CLASSES), F.lit(0.0))
+    return [F.sum("n").alias("records"), (F.sum(hits) / F.sum("n")).alias("accuracy"),
+            (F.sum(loss) / F.sum("n")).alias("cross_entropy")]
+
+
 def setting_metrics(texts: DataFrame, settings: Sequence[Setting] = SETTINGS) -> DataFrame:
     """Records, accuracy and cross-entropy of each setting; ``chosen`` marks the best one.
 
     The smallest cross-entropy wins, then the smaller vocabulary, then the smaller smoothing.
     """
-    scored = cross_validated(texts, settings)
-    hits = F.element_at(F.array(*_COUNTS), _likeliest(F.col("p")) + 1)
-    loss = sum((-F.log(F.greatest(F.col("p")[c], F.lit(PROB_FLOOR))) * F.col(f"n{c}") for c in _CLASSES), F.lit(0.0))
-    found = scored.groupBy("setting").agg(
-        F.sum("n").alias("records"), (F.sum(hits) / F.sum("n")).alias("accuracy"),
-        (F.sum(loss) / F.sum("n")).alias("cross_entropy")).collect()
+    found = cross_validated(texts, settings).groupBy("setting").agg(*text_figures()).collect()
     best = min(found, key=lambda r: (r.cross_entropy, settings[r.setting].max_words, settings[r.setting].smoothing),
                default=None)
     return texts.sparkSession.createDataFrame(

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow.operators import classify, corpus, ingest, naive_bayes, predictions, requests, runs
-from corpusflow.operators import bilstm, cross_validation, near_duplicates, sampling, text, training_history, vocabulary_drift
+from corpusflow.operators import bilstm, calibration, cross_validation, explanations, near_duplicates, sampling, text, training_history, vocabulary_drift
 from corpusflow.operators.bilstm_net import NetConfig
 from corpusflow.operators.logistic import fit_logistic_regression, logistic_request_scores
-from corpusflow.plans import daily_run, store, training, withdrawal
+from corpusflow.plans import daily_run, release, store, training, withdrawal
 from corpusflow.session import job_dir, spread
 from corpusflow.sources.csv_files import read_csv, write_csv
 from corpusflow.sources.model_store import load_model
@@ -412,6 +412,12 @@ def rank_class_scores_job(spark, tables_dir):
     return classify.rank_class_scores(model, _t(spark, tables_dir, "classify_requests"), sw)
 
 
+def explain_request_classes_job(spark, tables_dir):
+    """What each word of a request adds for its class against the runner-up."""
+    sw, model, _ = _full_corpus_model(spark, tables_dir)
+    return explanations.explain_request_classes(model, _t(spark, tables_dir, "classify_requests"), sw)
+
+
 def train_logistic_regression_job(spark, tables_dir):
     raw, sw = _t(spark, tables_dir, "raw_records"), _sw(spark, tables_dir)
     vocab = text.fit_vocabulary(raw, sw).persist(StorageLevel.MEMORY_AND_DISK)
@@ -489,13 +495,16 @@ def train_bilstm_classifier_job(spark, tables_dir, out=None):
 
 
 def _saved_network_scores(spark, tables_dir, raw):
-    """``(id, p)`` of the stored recurrent network, which reads texts through its own vocabulary."""
-    weights, cfg = bilstm.network_from_rows(_t(spark, tables_dir, "saved_weights"))
-    vocab = _t(spark, tables_dir, "saved_vocabulary").withColumnRenamed("word", "token")
-    if vocab.isEmpty():
-        raise ValueError("the saved network has no vocabulary")
-    seqs = text.encode_and_pad(raw, _sw(spark, tables_dir), vocab, cfg.vocab_size)
-    return bilstm.score_bilstm(seqs, weights, cfg)
+    """``(id, p)`` of the stored recurrent network."""
+    return release.score_network(_t(spark, tables_dir, "saved_weights"), _t(spark, tables_dir, "saved_vocabulary"),
+                                 raw, _sw(spark, tables_dir))
+
+
+def release_better_model_job(spark, tables_dir, out=None):
+    """Compare the stored network with a newly trained classifier and release the better one."""
+    return release.release_better_model(
+        _t(spark, tables_dir, "raw_records"), _sw(spark, tables_dir), _t(spark, tables_dir, "saved_weights"),
+        _t(spark, tables_dir, "saved_vocabulary"), out or job_dir(spark, tables_dir, "release_better_model"))
 
 
 def bilstm_batch_scoring_job(spark, tables_dir):
@@ -503,12 +512,17 @@ def bilstm_batch_scoring_job(spark, tables_dir):
     return bilstm.bilstm_scores(_saved_network_scores(spark, tables_dir, _t(spark, tables_dir, "raw_records")))
 
 
-def score_new_records_job(spark, tables_dir, out=None):
-    """Score the records that no other run has scored, and keep them as one run of the store."""
+def score_new_records_job(spark, tables_dir, out=None, released=None):
+    """Score the records that no other run has scored, and keep them as one run of the store.
+
+    ``released`` names the place of a released model; without it the stored network scores.
+    """
     raw, pred = _t(spark, tables_dir, "raw_records"), _t(spark, tables_dir, "predictions")
     others = pred.where(~F.col("pipeline_run_id").eqNullSafe(NEW_RECORDS_RUN_ID))
     new = spread(raw.join(others.select(F.col("processed_record_id").alias("id")), "id", "left_anti"))
-    scored = _saved_network_scores(spark, tables_dir, new).join(raw.select("id", "label_raw"), "id")
+    scores = (release.score_with_released(spark, released, new, _sw(spark, tables_dir)) if released
+              else _saved_network_scores(spark, tables_dir, new))
+    scored = scores.join(raw.select("id", "label_raw"), "id")
     rows = training.prediction_rows(scored, NEW_RECORDS_RUN_ID, JOB_CLOCK, store.next_id(pred, NEW_RECORDS_RUN_ID))
     out = out or job_dir(spark, tables_dir, "score_new_records")
     store.replace_run(rows, out, NEW_RECORDS_RUN_ID)
@@ -518,6 +532,15 @@ def score_new_records_job(spark, tables_dir, out=None):
     return result
 
 
+def calibrate_run_confidences_job(spark, tables_dir, out=None):
+    """Fit one temperature per run; the corrected confidences become a table, the prediction store stays."""
+    rows = calibration.calibration_rows(_t(spark, tables_dir, "predictions"), _t(spark, tables_dir, "raw_records"))
+    out = out or job_dir(spark, tables_dir, "calibrate_run_confidences")
+    found = replace_table(calibration.fit_temperatures(rows), out, "temperatures")
+    replace_table(calibration.corrected_confidences(rows, found), out, "corrected_predictions")
+    return found
+
+
 def withdraw_source_file_job(spark, tables_dir, out=None):
     """Withdraw a delivered file from the raw, processed and prediction tables."""
     raw = _t(spark, tables_dir, "raw_records")
