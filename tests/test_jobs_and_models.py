@@ -209,3 +209,18 @@ def test_training_command_line(spark, sf):
     got = {r.split: r.rows for r in train_cli.run(spark, args).collect()}
     assert set(got) == {"train", "validation", "test"} and sum(got.values()) == read_table(spark, sf, "raw_records").count()
     assert spark.read.parquet(f"{out}/history").count() == 3
+
+
+def test_unlike_texts_of_one_bucket_are_no_candidates(spark):
+    from corpusflow.operators.near_duplicates import candidate_pairs, signed_sets
+    # Made-up texts: all share half of their words, and each has one near copy.
+    letters = "abcdefghij"
+    word = lambda n: "".join(letters[int(d)] for d in str(n))
+    own = lambda n: [f"x{word(n * 100 + i)}" for i in range(20)]
+    texts = [" ".join([f"common{word(i)}" for i in range(20)] + own(n) + extra) for n in range(60) for extra in ([], ["more"])]
+    raw = spark.createDataFrame([(i, 0, t) for i, t in enumerate(texts)], "id long, label_raw int, original_text string")
+    signed = signed_sets(word_sets(raw, []), bands=12, rows=1)
+    keys = {r.id: bytes(r.set_key) for r in signed.collect()}
+    found = {frozenset((bytes(r.ka), bytes(r.kb))) for r in candidate_pairs(signed, 0.8).collect()}
+    assert found == {frozenset((keys[i], keys[i + 1])) for i in range(0, 120, 2)}
+    assert {(r.id_a, r.id_b) for r in near_duplicate_texts(raw, []).collect()} == {(i, i + 1) for i in range(0, 120, 2)}
