@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpusflow.operators import bilstm
-from corpusflow.operators.bilstm_net import NetConfig, forward, from_bytes, init_params, loss_and_grads
+from corpusflow.operators import bilstm, bilstm_net
+from corpusflow.operators.bilstm_net import NetConfig, PaddedScorer, forward, from_bytes, init_params, loss_and_grads
 from corpusflow.plans import jobs
 from corpusflow.sources.tables import read_table
 
@@ -72,6 +72,22 @@ def test_probabilities_match_a_plain_forward_pass(masked):
     assert np.allclose(forward(p, ids, cfg)[0], [step_by_step(p, row, cfg) for row in ids])
 
 
+@pytest.mark.parametrize("forget", [1.0, 9.0])  # with 9 the state hardly fades and never comes to rest
+def test_shared_padding_steps_change_no_probability(forget, monkeypatch):
+    cfg, p = replace(TINY, masked=False), init_params(TINY, 8)
+    for name, units in (("l1f", 2), ("l1b", 2), ("l2f", 2), ("l2b", 2)):
+        p[f"{name}_b"][units:2 * units] = forget
+    p["emb"] = p["emb"] * 20
+    ids = np.zeros((4, 150), int)
+    ids[0, -3:], ids[1, -2:], ids[2, -5:] = [5, 2, 6], [0, 4], [1, 4, 3, 3, 2]
+    steps, advance = [], bilstm_net._advance
+    scorer = PaddedScorer(p, 150)
+    monkeypatch.setattr(bilstm_net, "_advance", lambda x, *rest: steps.append(len(x)) or advance(x, *rest))
+    assert np.allclose(scorer(ids), [step_by_step(p, row, cfg) for row in ids], atol=1e-5)
+    assert (sum(steps) < 2.5 * 150) == (forget == 1.0)  # 600 if every layer reads all padding
+    assert np.allclose(scorer(np.ones((2, 150), int)), forward(p, np.ones((2, 150), int), cfg)[0], atol=1e-5)
+
+
 def test_weights_are_averaged_as_a_tree(spark, monkeypatch):
     monkeypatch.setattr(bilstm, "FAN_IN", 2)
     rows = [(c, part, part + 1, 1.0, 1, [float(part), float(c)]) for c in range(3) for part in range(5)]
