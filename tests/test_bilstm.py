@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpusflow.operators import bilstm, bilstm_net
-from corpusflow.operators.bilstm_net import NetConfig, PaddedScorer, forward, from_bytes, init_params, loss_and_grads
+from corpusflow.operators.bilstm_net import Adam, NetConfig, PaddedScorer, forward, from_bytes, init_params, loss_and_grads
 from corpusflow.plans import jobs
 from corpusflow.sources.tables import read_table
 
@@ -88,6 +88,19 @@ def test_shared_padding_steps_change_no_probability(forget, monkeypatch):
     assert np.allclose(scorer(np.ones((2, 150), int)), forward(p, np.ones((2, 150), int), cfg)[0], atol=1e-5)
 
 
+def test_training_steps_leave_out_words_that_never_came_up():
+    p = {"emb": np.ones((6, 2)), "d1_b": np.ones(2)}
+    plain, m, v = p["emb"].copy(), np.zeros((6, 2)), np.zeros((6, 2))
+    opt = Adam(p, 0.1)
+    for t, word in enumerate((2, 4, 2), 1):
+        grad = np.zeros((6, 2))
+        grad[word] = [0.5, -t]
+        opt.step(p, {"emb": grad, "d1_b": np.ones(2)})
+        m, v = 0.9 * m + 0.1 * grad, 0.999 * v + 0.001 * grad ** 2
+        plain -= 0.1 * np.sqrt(1 - 0.999 ** t) / (1 - 0.9 ** t) * m / (np.sqrt(v) + 1e-7)
+    assert np.allclose(p["emb"], plain) and np.flatnonzero(opt.seen).tolist() == [2, 4]
+
+
 def test_weights_are_averaged_as_a_tree(spark, monkeypatch):
     monkeypatch.setattr(bilstm, "FAN_IN", 2)
     rows = [(c, part, part + 1, 1.0, 1, [float(part), float(c)]) for c in range(3) for part in range(5)]
