@@ -13,6 +13,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 
@@ -42,8 +43,11 @@ class TextEncoder:
         self._older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, self.dtype).tobytes() for e in found]
+        ids = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # One array for all: most chunks have few ids.
+        joined, size = np.fromiter(chain.from_iterable(ids), self.dtype).tobytes(), self.dtype.itemsize
+        ends = list(accumulate((size * len(i) for i in ids), initial=0))
+        return [joined[start:end] for start, end in pairwise(ends)]
 
     def __call__(self, text: str | None) -> np.ndarray:
         if not text:
