@@ -46,7 +46,8 @@ def fit_naive_bayes(train: DataFrame, stop_words: Sequence[str], vocab: DataFram
     occ = train.select(F.col(label).alias("c"), F.explode(word_tokens(text, stop_words)).alias("word"))
     counts = (occ.join(F.broadcast(words), "word", "left_semi")
               .groupBy("word").agg(*[F.count_if(F.col("c") == i).alias(f"n{i}") for i in range(k)]))
-    per_word = words.join(F.broadcast(counts), "word", "left").na.fill(0, [f"n{i}" for i in range(k)])
+    # Kept, as its totals, scoring and saving would each count the words of the corpus again.
+    per_word = words.join(F.broadcast(counts), "word", "left").na.fill(0, [f"n{i}" for i in range(k)]).checkpoint()
     class_rows = train.agg(F.count(F.lit(1)).alias("N"),
                            *[F.count_if(F.col(label) == i).alias(f"rows{i}") for i in range(k)])
     totals = per_word.agg(F.count(F.lit(1)).alias("V"),

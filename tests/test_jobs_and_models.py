@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.operators import corpus, predictions, requests, sampling
 from corpusflow.operators.logistic import fit_logistic_regression, logistic_request_scores
+from corpusflow.operators.naive_bayes import fit_naive_bayes
 from corpusflow.operators.near_duplicates import near_duplicate_texts, word_sets
 from corpusflow.operators.text import fit_vocabulary
 from corpusflow.plans import daily_run, store, training
@@ -139,6 +140,17 @@ def test_logistic_regression_is_near_the_optimum(spark):
     assert math.isclose(out[2].p_thyroid + out[2].p_colon + out[2].p_lung, 1.0, rel_tol=1e-9)
 
 
+def test_a_classifier_reads_its_training_texts_once(spark):
+    read = spark.sparkContext.accumulator(0)
+    seen = F.udf(lambda t: read.add(1) or t)
+    rows = spark.createDataFrame([(1, "tumour cell", 0), (2, "cell", 1), (3, None, 2)], "id long, t string, label_raw int")
+    vocab = spark.createDataFrame([("cell", 2), ("tumour", 3)], "token string, token_id int")
+    model = fit_naive_bayes(rows.select("id", "label_raw", seen("t").alias("original_text")), [], vocab)
+    assert model.word_loglik.count() == 2 and len(model.priors.first().prior) == 3
+    assert {r.word: round(r.ll[1], 4) for r in model.word_loglik.collect()} == {"cell": -0.4055, "tumour": -1.0986}
+    assert read.value == 3
+
+
 def test_heavy_hitters_within_bounds(spark):
     # made-up request texts with a skewed frequency profile
     keys = ["demo text"] * 3000 + ["other"] * 120 + ["near"] * 95 + [f"u{i}" for i in range(6785)]
