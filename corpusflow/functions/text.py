@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from corpusflow.config import NULL_MARKERS, WHITESPACE_CHARS
 
-_WS_CLASS = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in WHITESPACE_CHARS) + "]"
-# Leading or trailing runs of Unicode white space.
-EDGE_WHITESPACE_PATTERN = f"^{_WS_CLASS}+|{_WS_CLASS}+$"
 # A word of the clean text: a maximal run of the letters a-z.
 WORD_PATTERN = "[a-z]+"
 # A label field: an optionally signed decimal number.
@@ -25,7 +22,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_text(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space (``trim`` keeps tabs)."""
-    return F.regexp_replace(_col(c), EDGE_WHITESPACE_PATTERN, "")
+    return F.btrim(_col(c), F.lit("".join(WHITESPACE_CHARS)))
 
 
 def is_blank(c: Column | str) -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -248,12 +249,11 @@ def load_labelled_csv(spark, path: str) -> DataFrame:
     counted; any other label that is not 0, 1 or 2 after truncation fails the
     whole load with "Unexpected label values".  Text is edge-stripped.
     """
-    return _checked_csv(spark, path).select(TEXT_COLUMN, LABEL_COLUMN)
+    return _checked_csv(csv_scan(spark, path)).select(TEXT_COLUMN, LABEL_COLUMN)
 
 
-def _checked_csv(spark, path: str) -> DataFrame:
+def _checked_csv(df: DataFrame) -> DataFrame:
     """The valid records of ``load_labelled_csv`` with their place in the files."""
-    df = csv_scan(spark, path)
     require_columns([c for c in df.columns if c not in PLACE])
     rows = df.select(null_if_marker(TEXT_COLUMN).alias(TEXT_COLUMN), F.col(LABEL_COLUMN).alias("__label"),
                      parse_label(LABEL_COLUMN).alias(LABEL_COLUMN), *PLACE)
@@ -277,7 +277,12 @@ def load_csv_corpus(spark, path: str, raw_table: str, load_time: dt.datetime | N
     pass (see ``load_labelled_csv``).  Ids are 1..n in file order, so a rerun gives the same table.
     """
     at = load_time or dt.datetime.now(dt.timezone.utc)
-    numbered = assign_dense_ids(_checked_csv(spark, path), PLACE, id_col="id")
+    # Checking, numbering and writing each read the records; the files are parsed once.
+    scanned = csv_scan(spark, path).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        numbered = assign_dense_ids(_checked_csv(scanned), PLACE, id_col="id")
+    finally:
+        scanned.unpersist()
     numbered.select("id", F.lit(path.rstrip("/").rsplit("/", 1)[-1]).alias("source_file"),
                     F.col(TEXT_COLUMN).alias("original_text"), F.col(LABEL_COLUMN).alias("label_raw"),
                     decode_label(LABEL_COLUMN, CLASS_NAMES).alias("label_name"),

@@ -104,7 +104,7 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     ship_package(spark)
     lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), "value")
-    quotes = F.length("value") - F.length(F.translate("value", '"', ""))
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
     blocks = lines.groupBy("file", "start").agg(F.sum(quotes).alias("quotes"))
     before = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     inside = F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2 == 1

@@ -1,6 +1,7 @@
 """Text columns against a plain-Python statement of their rules, on generated and odd inputs."""
 
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -35,6 +36,13 @@ def test_strip_takes_every_kind_of_white_space_off_both_ends_only(spark, edge):
     assert [r.s for r in df.select(strip_text("t").alias("s")).collect()] == [f"one{edge}two", "", None]
 
 
+def test_strip_reads_long_inner_white_space_once(spark):
+    df = spark.range(8).select(F.expr("concat(' a', repeat(' ', 200000), 'b ')").alias("t"))
+    began = time.monotonic()
+    assert {r.n for r in df.select(F.length(strip_text("t")).alias("n")).collect()} == {200_002}
+    assert time.monotonic() - began < 20  # minutes if each blank starts another search for the end
+
+
 def test_parse_label_truncates_and_rejects(spark):
     vals = ["2.0 ", "+1", ".5", "-2.99", "1,0", "0x1", "", "12345678901", "007"]
     df = spark.createDataFrame([(v,) for v in vals], "l string")
