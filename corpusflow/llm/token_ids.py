@@ -6,6 +6,9 @@ no second encoding.  The memory of chunks is bounded: it has a recent and an old
 and when the recent one is full, the older one is given up.  What is forgotten is encoded
 again when it comes up.  A text that holds the name of a special token is encoded in one
 piece, as the tokenizer looks for such names across chunks.
+
+Most new chunks are plain: printable ASCII without apostrophes.  Where the tokenizer cuts them is
+known, so their pieces go straight to its model, which spares most of the work of a whole call.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 from itertools import accumulate, chain, pairwise
 
 import numpy as np
@@ -20,7 +24,11 @@ import numpy as np
 # What a byte-level tokenizer splits at: a word with the space before it, or white space.
 _WITH_SPACE = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 # Control characters that Python counts as white space and the tokenizers do not.
-_UNCLEAR = "[\x1c-\x1f]"
+_UNCLEAR = "\x1c\x1d\x1e\x1f"
+_PLAIN = re.compile(r" ?[!-&(-~]+").fullmatch
+# The pieces of a plain chunk: with a space in front and whole numbers, or single digits.
+_PIECES_WITH_SPACE = re.compile(r" ?[A-Za-z]+| ?[0-9]+| ?[^A-Za-z0-9 ]+").findall
+_PIECES = re.compile(r"[A-Za-z]+|[0-9]|[^A-Za-z0-9]+").findall
 
 
 class TextEncoder:
@@ -35,9 +43,12 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         names = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._unclear = re.compile("|".join([_UNCLEAR, *map(re.escape, names)]))
+        self._unclear = [*_UNCLEAR, *names]
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self._model = self._tokenizer.model
         self._split = _WITH_SPACE.findall if keeps_spaces else str.split
+        self._pieces = self._spaced_pieces if keeps_spaces else self._lower_pieces
+        self._array_type = self.dtype.char
         self._remembered = remembered
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
@@ -49,17 +60,35 @@ class TextEncoder:
         ends = list(accumulate((size * len(i) for i in ids), initial=0))
         return [joined[start:end] for start, end in pairwise(ends)]
 
+    @staticmethod
+    def _spaced_pieces(chunk: str) -> list[str]:
+        # A byte-level model writes the space as this letter.
+        return [p.replace(" ", "\u0120") for p in _PIECES_WITH_SPACE(chunk)]
+
+    @staticmethod
+    def _lower_pieces(chunk: str) -> list[str]:
+        return _PIECES(chunk.lower())
+
+    def _encode_chunks(self, chunks: list[str]) -> dict[str, bytes]:
+        """The ids of new chunks."""
+        tokenize, pieces, dtype = self._model.tokenize, self._pieces, self._array_type
+        found = {c: array(dtype, [t.id for p in pieces(c) for t in tokenize(p)]).tobytes() for c in chunks if _PLAIN(c)}
+        if len(found) < len(chunks):
+            other = [c for c in chunks if c not in found]
+            found.update(zip(other, self._encode(other)))
+        return found
+
     def __call__(self, text: str | None) -> np.ndarray:
         if not text:
             return np.zeros(0, self.dtype)
-        if self._unclear.search(text):
+        if any(map(text.__contains__, self._unclear)):
             return np.frombuffer(self._encode([text])[0], self.dtype)
         chunks = self._split(text)
         parts = list(map(self._recent.get, chunks))
         if None in parts:
             found = {c: self._older.get(c) for c, p in zip(chunks, parts) if p is None}
             new = [c for c, p in found.items() if p is None]
-            found.update(zip(new, self._encode(new)))
+            found.update(self._encode_chunks(new))
             parts = [found[c] if p is None else p for c, p in zip(chunks, parts)]
             if len(self._recent) + len(found) > self._remembered:
                 self._older, self._recent = self._recent, {}

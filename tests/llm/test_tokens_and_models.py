@@ -42,6 +42,16 @@ def test_names_of_special_tokens_are_encoded_as_the_library_does(text):
         assert TextEncoder(file, keeps)(text).tolist() == Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("file, keeps_spaces", [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
+def test_plain_words_go_straight_to_the_model(file, keeps_spaces, monkeypatch):
+    encoder = TextEncoder(os.path.join(FOLDER, file), keeps_spaces)
+    text = 'Unseenword, (2024) costs $15.70 a-b "C3PO"!'
+    whole = encoder._encode([text])[0]
+    monkeypatch.setattr(encoder, "_encode", None)
+    assert encoder(text).tobytes() == whole
+    assert encoder(text).tobytes() == whole
+
+
 def test_shards_are_read_by_several_tasks(spark, docs):
     """Also when their number asks for just as many tasks as the session's shuffles have."""
     file, folder = os.path.join(FOLDER, "byte_bpe_50k.json"), new_output_dir(spark, "files")
