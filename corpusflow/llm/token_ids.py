@@ -7,8 +7,9 @@ and when the recent one is full, the older one is given up.  What is forgotten i
 again when it comes up.  A text that holds the name of a special token is encoded in one
 piece, as the tokenizer looks for such names across chunks.
 
-Most new chunks are plain: printable ASCII without apostrophes.  Where the tokenizer cuts them is
-known, so their pieces go straight to its model, which spares most of the work of a whole call.
+Most new chunks are plain: Latin letters, digits and printable ASCII signs.  Where the tokenizer
+cuts them is known, so their pieces go straight to its model, which spares most of the work of a
+whole call.  Pieces are remembered too, as many new chunks differ only in the signs after a word.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import functools
 import os
 import re
 from array import array
-from itertools import accumulate, chain, pairwise
+from collections.abc import Callable
 
 import numpy as np
 
@@ -25,10 +26,36 @@ import numpy as np
 _WITH_SPACE = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 # Control characters that Python counts as white space and the tokenizers do not.
 _UNCLEAR = "\x1c\x1d\x1e\x1f"
-_PLAIN = re.compile(r" ?[!-&(-~]+").fullmatch
+# Chunks of this length or more are rare and would fill the memory, so they are encoded each time.
+_REMEMBERED_LENGTH = 100
+_PLAIN = re.compile(r" ?[!-~À-ÿ]+").fullmatch
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_ENDINGS = "'(?:[stmd]|re|ve|ll)"
 # The pieces of a plain chunk: with a space in front and whole numbers, or single digits.
-_PIECES_WITH_SPACE = re.compile(r" ?[A-Za-z]+| ?[0-9]+| ?[^A-Za-z0-9 ]+").findall
-_PIECES = re.compile(r"[A-Za-z]+|[0-9]|[^A-Za-z0-9]+").findall
+_PIECES_WITH_SPACE = re.compile(f" ?[{_LETTERS}]+| ?[0-9]+|{_ENDINGS}| ?[^{_LETTERS}0-9 ]+| +").findall
+_PIECES = re.compile(f"[{_LETTERS}]+|[0-9]|{_ENDINGS}|[^{_LETTERS}0-9]+").findall
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letters that byte-level models write for the characters of plain chunks."""
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    written = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+    return {code: written(chr(code))[0][0] for code in [*range(0x20, 0x7F), *range(0xC0, 0x100)]}
+
+
+class _Memory(dict):
+    """Ids of chunks by chunk; ``find`` gives those that are missing."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__()
+        self._find = find
+
+    def __missing__(self, chunk: str) -> bytes:
+        found = self._find(chunk)
+        if len(chunk) < _REMEMBERED_LENGTH:
+            self[chunk] = found
+        return found
 
 
 class TextEncoder:
@@ -45,55 +72,44 @@ class TextEncoder:
         names = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._unclear = [*_UNCLEAR, *names]
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self._model = self._tokenizer.model
         self._split = _WITH_SPACE.findall if keeps_spaces else str.split
-        self._pieces = self._spaced_pieces if keeps_spaces else self._lower_pieces
-        self._array_type = self.dtype.char
+        self._pieces = _PIECES_WITH_SPACE if keeps_spaces else lambda chunk: _PIECES(chunk.lower())
+        self._piece_ids = functools.lru_cache(remembered)(self._model_ids(self._tokenizer.model))
         self._remembered = remembered
-        self._recent: dict[str, bytes] = {}
+        self._recent = _Memory(self._find)
         self._older: dict[str, bytes] = {}
 
+    def _model_ids(self, model) -> Callable[[str], bytes]:
+        tokenize, dtype, letters = model.tokenize, self.dtype.char, _byte_letters()
+        space = letters[ord(" ")]
+
+        def ids(piece: str) -> bytes:
+            # Only the space is written differently in ASCII.
+            piece = piece.replace(" ", space) if piece.isascii() else piece.translate(letters)
+            return array(dtype, [t.id for t in tokenize(piece)]).tobytes()
+        return ids
+
     def _encode(self, texts: list[str]) -> list[bytes]:
-        ids = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        # One array for all: most chunks have few ids.
-        joined, size = np.fromiter(chain.from_iterable(ids), self.dtype).tobytes(), self.dtype.itemsize
-        ends = list(accumulate((size * len(i) for i in ids), initial=0))
-        return [joined[start:end] for start, end in pairwise(ends)]
-
-    @staticmethod
-    def _spaced_pieces(chunk: str) -> list[str]:
-        # A byte-level model writes the space as this letter.
-        return [p.replace(" ", "\u0120") for p in _PIECES_WITH_SPACE(chunk)]
-
-    @staticmethod
-    def _lower_pieces(chunk: str) -> list[str]:
-        return _PIECES(chunk.lower())
-
-    def _encode_chunks(self, chunks: list[str]) -> dict[str, bytes]:
-        """The ids of new chunks."""
-        tokenize, pieces, dtype = self._model.tokenize, self._pieces, self._array_type
-        found = {c: array(dtype, [t.id for p in pieces(c) for t in tokenize(p)]).tobytes() for c in chunks if _PLAIN(c)}
-        if len(found) < len(chunks):
-            other = [c for c in chunks if c not in found]
-            found.update(zip(other, self._encode(other)))
-        return found
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array(self.dtype.char, e.ids).tobytes() for e in found]
+
+    def _find(self, chunk: str) -> bytes:
+        """The ids of a chunk that did not come up lately."""
+        found = self._older.get(chunk)
+        if found is not None:
+            return found
+        if len(chunk) < _REMEMBERED_LENGTH and (chunk.isascii() and chunk.isprintable() or _PLAIN(chunk)):
+            return b"".join(map(self._piece_ids, self._pieces(chunk)))
+        return self._encode([chunk])[0]
 
     def __call__(self, text: str | None) -> np.ndarray:
         if not text:
             return np.zeros(0, self.dtype)
         if any(map(text.__contains__, self._unclear)):
             return np.frombuffer(self._encode([text])[0], self.dtype)
-        chunks = self._split(text)
-        parts = list(map(self._recent.get, chunks))
-        if None in parts:
-            found = {c: self._older.get(c) for c, p in zip(chunks, parts) if p is None}
-            new = [c for c, p in found.items() if p is None]
-            found.update(self._encode_chunks(new))
-            parts = [found[c] if p is None else p for c, p in zip(chunks, parts)]
-            if len(self._recent) + len(found) > self._remembered:
-                self._older, self._recent = self._recent, {}
-            self._recent.update((c, p) for c, p in found.items() if len(c) < 100)
-        return np.frombuffer(b"".join(parts), self.dtype)
+        if len(self._recent) > self._remembered:
+            self._older, self._recent = self._recent, _Memory(self._find)
+        return np.frombuffer(b"".join(map(self._recent.__getitem__, self._split(text))), self.dtype)
 
 
 @functools.lru_cache(maxsize=2)

@@ -33,7 +33,7 @@ def wavelet_bytes(ids: np.ndarray, bits: int, block_bits: int = BLOCK_BITS) -> b
         starts = range(0, len(ids), block_bits)
         ones.append([0, *np.cumsum([np.count_nonzero(bit[s:s + block_bits]) for s in starts], dtype=np.int64)])
         blocks += [packer.compress(np.packbits(bit[s:s + block_bits]).tobytes()) for s in starts]
-        left = np.concatenate([left[~bit], left[bit]])
+        left = np.concatenate([left.compress(~bit), left.compress(bit)])
     ends = np.cumsum([0, *map(len, blocks)], dtype="<i8")
     return b"".join([_HEAD.pack(_MAGIC, len(ids), bits, block_bits), np.array(ones, "<i8").tobytes(), ends.tobytes(), *blocks])
 
@@ -55,7 +55,7 @@ class WaveletMatrix:
     def _unpacked(self, packed: bytes, block: int) -> np.ndarray:
         size = min(self._block_bits, self.length - block * self._block_bits)
         raw = zstandard.ZstdDecompressor().decompress(packed, max_output_size=-(-size // 8))
-        return np.unpackbits(np.frombuffer(raw, np.uint8), count=size).astype(bool)
+        return np.unpackbits(np.frombuffer(raw, np.uint8), count=size).view(bool)
 
     def _load(self, plane: int, block: int) -> np.ndarray:
         start, end = self._ends[plane * self._per_plane + block:][:2].tolist()

@@ -52,6 +52,21 @@ def test_plain_words_go_straight_to_the_model(file, keeps_spaces, monkeypatch):
     assert encoder(text).tobytes() == whole
 
 
+@pytest.mark.parametrize("file, keeps_spaces", [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
+def test_accents_and_short_endings_need_no_whole_call(file, keeps_spaces, monkeypatch):
+    encoder = TextEncoder(os.path.join(FOLDER, file), keeps_spaces)
+    text = "L'ÉTÉ français, don't we'll WE'LL 'tis ''s Straße÷2×ÿ à% ça's"
+    whole = encoder._encode([text])[0]
+    monkeypatch.setattr(encoder, "_encode", None)
+    assert encoder(text).tobytes() == whole
+
+
+def test_a_word_is_encoded_once_whatever_sign_follows():
+    encoder = TextEncoder(os.path.join(FOLDER, "byte_bpe_50k.json"), True)
+    encoder("an unseenword, an unseenword. An unseenword!")
+    assert encoder._piece_ids.cache_info().misses == len({"an", " unseenword", ",", " an", ".", " An", "!"})
+
+
 def test_shards_are_read_by_several_tasks(spark, docs):
     """Also when their number asks for just as many tasks as the session's shuffles have."""
     file, folder = os.path.join(FOLDER, "byte_bpe_50k.json"), new_output_dir(spark, "files")
